@@ -177,3 +177,11 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def validate_stream_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every distinct stream message, judged alone, with its time."""
+    from logfold.streaming.messages import validate_messages
+
+    messages = read_table(spark, folder, "log_stream").dropDuplicates(["shard", "seq"])
+    return validate_messages(messages).select("shard", "seq", "status", "log_time")

@@ -60,6 +60,22 @@ def refresh_rollups(warehouse: Warehouse, now: dt.datetime) -> DataFrame:
     return spark.createDataFrame(written, "rollup string, rows_written bigint")
 
 
+def refresh_rollup(warehouse: Warehouse, name: str, now: dt.datetime) -> int:
+    """Recompute one rollup from all of staging and merge it into its table.
+
+    Returns the number of rows in the fresh aggregate.
+    """
+    compute = {
+        "daily_error_counts": lambda s: daily_error_counts(s),
+        "endpoint_latency": lambda s: endpoint_latency(s, now),
+        "service_health": lambda s: service_health(s),
+    }[name]
+    fresh = compute(warehouse.staging()).checkpoint()
+    merged = upsert(warehouse.rollup(name), fresh, ROLLUP_KEYS[name]).checkpoint()
+    warehouse.write_rollup(name, merged)
+    return fresh.count()
+
+
 def touched_error_keys(new_rows: DataFrame) -> DataFrame:
     return new_rows.where(F.col("level") == "ERROR").select("log_date", "service").distinct()
 
@@ -155,6 +171,6 @@ def purge_staging_before(warehouse: Warehouse, cutoff: dt.date) -> list[dt.date]
 
 
 __all__ = [
-    "refresh_rollups", "refresh_errors_incrementally", "refresh_day_rollups_for",
+    "refresh_rollups", "refresh_rollup", "refresh_errors_incrementally", "refresh_day_rollups_for",
     "refresh_latency_for", "purge_staging_before", "errors_from_health", "STAGING_COLUMNS",
 ]

@@ -14,8 +14,10 @@ storage (HDFS, an object store) so any executor can read and write it.
   writes version ``n + 1`` in one job and readers take the highest version,
   so a reader sees the old or the new table, never a mix, and an interrupted
   refresh leaves the last complete version in place.
-* ``ingest_report``, ``quarantine`` and ``stream_rejects`` are append-only
-  tables partitioned by ``load_id``.
+* ``ingest_report``, ``quarantine``, ``stream_rejects`` and the provenance
+  tables ``stream_loaded`` and ``landing_loaded`` (which staged id came from
+  which message or file element) are append-only tables partitioned by
+  ``load_id``.
 """
 
 from __future__ import annotations
@@ -38,7 +40,22 @@ QUARANTINE_DDL = (
 STREAM_REJECTS_DDL = (
     "shard int, seq bigint, status string, payload string, load_id string"
 )
+STREAM_LOADED_DDL = "shard int, seq bigint, id bigint, load_id string"
+LANDING_LOADED_DDL = "file_id bigint, position int, id bigint, load_id string"
+LANDING_REPORT_DDL = (
+    "file_id bigint, path string, status string, found bigint, skipped bigint, "
+    "rejected bigint, loaded bigint, load_id string"
+)
 ROLLUP_TABLES = ("daily_error_counts", "endpoint_latency", "service_health")
+# Append-only tables partitioned by load_id, with their schemas.
+LOAD_TABLES = {
+    "ingest_report": REPORT_DDL,
+    "quarantine": QUARANTINE_DDL,
+    "stream_rejects": STREAM_REJECTS_DDL,
+    "stream_loaded": STREAM_LOADED_DDL,
+    "landing_loaded": LANDING_LOADED_DDL,
+    "landing_report": LANDING_REPORT_DDL,
+}
 
 
 def new_load_id(prefix: str) -> str:
@@ -66,12 +83,9 @@ class Warehouse:
 
     def create_tables(self) -> None:
         """Create any missing table, empty, with its declared schema; safe to repeat."""
-        empty = {
-            "staging_logs": (STAGING_STORED_DDL, ["log_date", "load_id"]),
-            "ingest_report": (REPORT_DDL, ["load_id"]),
-            "quarantine": (QUARANTINE_DDL, ["load_id"]),
-            "stream_rejects": (STREAM_REJECTS_DDL, ["load_id"]),
-        }
+        empty = {"staging_logs": (STAGING_STORED_DDL, ["log_date", "load_id"])}
+        for name, ddl in LOAD_TABLES.items():
+            empty[name] = (ddl, ["load_id"])
         for name, ddl in schemas.ROLLUP_DDL.items():
             empty[name] = (ddl + ", version int", ["version"])
         for name, (ddl, parts) in empty.items():
@@ -132,9 +146,8 @@ class Warehouse:
         _write_partitions(out, self.path(name), ["load_id"])
 
     def table(self, name: str) -> DataFrame:
-        ddl = {"ingest_report": REPORT_DDL, "quarantine": QUARANTINE_DDL,
-               "stream_rejects": STREAM_REJECTS_DDL}[name]
-        return self.spark.read.schema(ddl).parquet(self.path(name))
+        """One of the append-only load tables (reports, quarantine, provenance)."""
+        return self.spark.read.schema(LOAD_TABLES[name]).parquet(self.path(name))
 
 
 def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
