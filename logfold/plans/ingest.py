@@ -13,7 +13,8 @@ Plan shape: the request list (small) is resolved to one delivered file per
 path with an aggregate over ``(path, file_id)`` only, then broadcast (after a
 size check) into the scan of the file bodies, so bodies never shuffle. Each
 body is tokenized where it is read, the element rows are checkpointed once,
-and the report, the loaded rows and the quarantine all read that checkpoint.
+classified by column rules and checkpointed once, and the report, the loaded
+rows and the quarantine all read that checkpoint.
 """
 
 from __future__ import annotations
@@ -48,9 +49,19 @@ def resolve_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     return requests.select("request_id", "path").join(chosen, "path", "left")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when it has fewer partitions than the
+    cluster has cores (a few large input files), so tokenizing runs in parallel.
+    Inputs that already arrive in many partitions are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def scan_files(files: DataFrame, keys=("file_id",)) -> DataFrame:
     """Tokenize each file body: one summary row per file plus one row per element."""
-    return scan_arrays(files, list(keys), "body")
+    return scan_arrays(spread(files, keys[0]), list(keys), "body")
 
 
 def scan_requests(resolved: DataFrame, files: DataFrame) -> DataFrame:
@@ -65,7 +76,10 @@ def scan_requests(resolved: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def file_summaries(scan: DataFrame) -> DataFrame:
-    return scan.where(F.col("position").isNull()).drop("position", "kind", "element", "fields")
+    """The one summary row per tokenized file: keys, ``readable`` and ``elements``."""
+    return scan.where(F.col("position").isNull()).select(
+        *[c for c in scan.columns if c.endswith("_id")], "readable", "elements"
+    )
 
 
 def check_files(resolved: DataFrame, summaries: DataFrame, key: str = "request_id") -> DataFrame:
@@ -86,22 +100,29 @@ def check_files(resolved: DataFrame, summaries: DataFrame, key: str = "request_i
 
 
 def classify_elements(scan: DataFrame) -> DataFrame:
-    """Element rows with the outcome of each rule.
+    """Element rows of a scan with the outcome of each rule (see :func:`classify_scan`)."""
+    return classify_scan(scan).where(F.col("position").isNotNull())
+
+
+def classify_scan(scan: DataFrame) -> DataFrame:
+    """Scan rows (file summaries and elements) with the outcome of each rule.
 
     Adds ``has_required``, ``timestamp_text``, ``log_time``, ``kept`` (passes
     the key and timestamp checks), ``violation`` (the first constraint a kept
     record breaks) and ``skip_reason`` (why an element never reaches the
     constraint checks, or its violation).
     """
-    el = scan.where(F.col("position").isNotNull())
     el = (
-        el.withColumn("has_required", has_required(F.col("kind"), F.col("fields")))
+        scan.withColumn("has_required", has_required(F.col("kind"), F.col("fields")))
         .withColumn("timestamp_text", timestamp_text(F.col("fields")))
         .withColumn("log_time", log_time(F.col("fields")))
     )
     kept = F.col("has_required") & F.col("log_time").isNotNull()
     el = el.withColumn("kept", kept)
-    el = el.withColumn("violation", F.when(F.col("kept"), constraint_reason(F.col("fields"))))
+    # The constraint test comes first so that a filter on ``violation``, which
+    # Spark pushes below this projection, parses timestamps only of breaches.
+    reason = constraint_reason(F.col("fields"))
+    el = el.withColumn("violation", F.when(reason.isNotNull() & F.col("kept"), reason))
     reason = (
         F.when(F.col("kind") != "object", "not_object")
         .when(~F.col("has_required"), "missing_field")
@@ -210,29 +231,30 @@ def ingest_logs(warehouse: Warehouse, requests: DataFrame, files: DataFrame,
     warehouse.create_tables()
     done = warehouse.table("ingest_report").select("request_id")
     pending = join_small(requests.select("request_id", "path"), done, "request_id", "left_anti")
+    # Checkpointed, not cached: the report table it was read from changes below.
     pending = pending.checkpoint()
     load_id = _load_id(pending)
 
-    resolved = resolve_requests(pending, files).checkpoint()
-    scan = scan_requests(resolved, files).checkpoint()
-    classified = classify_elements(scan)
+    resolved = resolve_requests(pending, files).persist()
+    scanned = classify_scan(scan_requests(resolved, files)).checkpoint()
+    classified = scanned.where(F.col("position").isNotNull())
     report = ingest_report(
-        check_files(resolved, file_summaries(scan)),
+        check_files(resolved, file_summaries(scanned)),
         per_file_counts(classified, "request_id"),
         on_violation,
     ).checkpoint()
+    rows_loaded = int(report.agg(F.sum("loaded")).first()[0] or 0)
 
     records = loadable_records(classified, "request_id", on_violation).select(
         "request_id", "position", *projected_fields(F.col("fields"), F.col("log_time"))
     )
-    loaded = stamp_rows(records, warehouse.max_staging_id(), now).checkpoint()
+    loaded = stamp_rows(records, warehouse.max_staging_id(), now)
     warehouse.append_staging(loaded, load_id)
     rejects = quarantine(classified, "request_id", on_violation).select(
         "request_id", "file_id", "position", "reason", "element"
     )
     warehouse.append_table("quarantine", rejects, load_id)
     warehouse.append_table("ingest_report", report, load_id)
-    rows_loaded = int(report.agg(F.sum("loaded")).first()[0] or 0)
     if fail_if_empty and rows_loaded == 0:
         raise RuntimeError(f"load {load_id} loaded no rows")
     cols = ["request_id", "position"] + STAGING_COLUMNS

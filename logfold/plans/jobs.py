@@ -166,11 +166,11 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per load request: the file's final status and found/skipped/rejected/loaded."""
     requests = read_table(spark, folder, "load_requests")
     files = read_table(spark, folder, "raw_log_files")
-    resolved = ing.resolve_requests(requests, files).checkpoint()
-    scan = ing.scan_requests(resolved, files).checkpoint()
-    classified = ing.classify_elements(scan)
+    resolved = ing.resolve_requests(requests, files).persist()
+    scanned = ing.classify_scan(ing.scan_requests(resolved, files)).checkpoint()
+    classified = scanned.where(F.col("position").isNotNull())
     return ing.ingest_report(
-        ing.check_files(resolved, ing.file_summaries(scan)),
+        ing.check_files(resolved, ing.file_summaries(scanned)),
         ing.per_file_counts(classified, "request_id"),
     )
 

@@ -76,7 +76,7 @@ class Warehouse:
 
     def _exists(self, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.schema("_probe int").parquet(self.path(name))
             return True
         except Exception:
             return False

@@ -38,8 +38,8 @@ class LandingBatchWriter:
         load_id = f"{self.name}-{batch_id:08d}"
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         files = batch.select("file_id", "path", "body").checkpoint()
-        scan = ing.scan_files(files.select("file_id", "body")).checkpoint()
-        classified = ing.classify_elements(scan)
+        scan = ing.classify_scan(ing.scan_files(files.select("file_id", "body"))).checkpoint()
+        classified = scan.where(F.col("position").isNotNull())
         records = ing.loadable_records(classified, "file_id").select(
             "file_id", "position", *projected_fields(F.col("fields"), F.col("log_time"))
         )
