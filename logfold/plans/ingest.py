@@ -71,10 +71,24 @@ def scan_requests(resolved: DataFrame, files: DataFrame) -> DataFrame:
     the task that read its body.
     """
     wanted = resolved.where(F.col("file_id").isNotNull()).select("request_id", "file_id")
-    bodies = join_small(files.select("file_id", "body"), wanted, "file_id")
+    bodies = join_small(bodies_in_range(files, wanted), wanted, "file_id")
     return scan_files(bodies, keys=("request_id", "file_id"))
 
 
+def bodies_in_range(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """File bodies restricted to the id range of the wanted files.
+
+    Delivery ids grow with time, so a load of recent deliveries touches a narrow
+    range; the range filter reaches the Parquet scan and skips row groups by
+    their statistics instead of reading every body ever delivered.
+    """
+    lo, hi = wanted.agg(F.min("file_id"), F.max("file_id")).first()
+    out = files.select("file_id", "body")
+    if lo is None:
+        return out.where(F.lit(False))
+    return out.where(F.col("file_id").between(int(lo), int(hi)))
+
+
 def file_summaries(scan: DataFrame) -> DataFrame:
     """The one summary row per tokenized file: keys, ``readable`` and ``elements``."""
     return scan.where(F.col("position").isNull()).select(
