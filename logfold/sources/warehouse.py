@@ -10,7 +10,8 @@ storage (HDFS, an object store) so any executor can read and write it.
   attempt wrote: appends are idempotent per load, never per row, so loading
   the same rows under a new load id still doubles them. Filters on
   ``log_date`` prune partitions.
-* Each rollup is a sequence of versions, ``<rollup>/version=<n>``. A refresh
+* Each rollup (and each running-total state table of the stream consumer)
+  is a sequence of versions, ``<rollup>/version=<n>``. A refresh
   writes version ``n + 1`` in one job and readers take the highest version,
   so a reader sees the old or the new table, never a mix, and an interrupted
   refresh leaves the last complete version in place.
@@ -22,6 +23,7 @@ storage (HDFS, an object store) so any executor can read and write it.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -46,7 +48,18 @@ LANDING_REPORT_DDL = (
     "file_id bigint, path string, status string, found bigint, skipped bigint, "
     "rejected bigint, loaded bigint, load_id string"
 )
+STAGING_LOADS_DDL = "rows bigint, max_id bigint, written_at timestamp_ntz, load_id string"
 ROLLUP_TABLES = ("daily_error_counts", "endpoint_latency", "service_health")
+# Running totals kept by the stream consumer; ``through_load`` names the last
+# load whose rows they include.
+STATE_DDL = {
+    "health_state": (
+        "service string, log_date date, total_requests bigint, error_count bigint, "
+        "success_count bigint, latency_sum bigint, latency_n bigint, through_load string"
+    ),
+    "latency_state": "endpoint string, latency_sum bigint, latency_n bigint, through_load string",
+}
+VERSIONED_DDL = {**schemas.ROLLUP_DDL, **STATE_DDL}
 # Append-only tables partitioned by load_id, with their schemas.
 LOAD_TABLES = {
     "ingest_report": REPORT_DDL,
@@ -55,6 +68,7 @@ LOAD_TABLES = {
     "stream_loaded": STREAM_LOADED_DDL,
     "landing_loaded": LANDING_LOADED_DDL,
     "landing_report": LANDING_REPORT_DDL,
+    "staging_loads": STAGING_LOADS_DDL,
 }
 
 
@@ -86,7 +100,7 @@ class Warehouse:
         empty = {"staging_logs": (STAGING_STORED_DDL, ["log_date", "load_id"])}
         for name, ddl in LOAD_TABLES.items():
             empty[name] = (ddl, ["load_id"])
-        for name, ddl in schemas.ROLLUP_DDL.items():
+        for name, ddl in VERSIONED_DDL.items():
             empty[name] = (ddl + ", version int", ["version"])
         for name, (ddl, parts) in empty.items():
             if not self._exists(name):
@@ -103,19 +117,38 @@ class Warehouse:
         return self.staging_with_load_id().select(*schemas.STAGING_COLUMNS)
 
     def append_staging(self, rows: DataFrame, load_id: str) -> None:
-        """Append rows to staging under ``load_id``; rerunning a load replaces its rows."""
+        """Append rows to staging under ``load_id``; rerunning a load replaces its rows.
+
+        The load's row count and largest id are recorded in ``staging_loads``
+        before the rows are written, so the next load can continue the ids
+        without scanning staging; a load that fails after recording leaves
+        only a gap in the ids.
+        """
         out = rows.select(*schemas.STAGING_COLUMNS).withColumn("load_id", F.lit(load_id))
+        count, max_id = out.agg(F.count(F.lit(1)), F.max("id")).first()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        record = self.spark.createDataFrame(
+            [(int(count), None if max_id is None else int(max_id), now)],
+            "rows bigint, max_id bigint, written_at timestamp_ntz")
+        self.append_table("staging_loads", record, load_id)
         _write_partitions(out, self.path("staging_logs"), ["log_date", "load_id"])
 
     def max_staging_id(self) -> int:
-        """The largest id in staging, or 0 when it is empty."""
+        """The largest id in staging, or 0 when it is empty.
+
+        Read from the per-load records; staging itself is scanned only when it
+        holds rows written without such records.
+        """
+        loads = self.table("staging_loads").agg(F.max("max_id"), F.count(F.lit(1))).first()
+        if loads[1]:
+            return int(loads[0] or 0)
         row = self.staging_with_load_id().agg(F.max("id")).first()
         return int(row[0]) if row and row[0] is not None else 0
 
     # -- rollups ------------------------------------------------------------
 
     def _rollup_versions(self, name: str) -> DataFrame:
-        ddl = schemas.ROLLUP_DDL[name] + ", version int"
+        ddl = VERSIONED_DDL[name] + ", version int"
         return self.spark.read.schema(ddl).parquet(self.path(name))
 
     def rollup_version(self, name: str) -> int | None:
@@ -123,7 +156,7 @@ class Warehouse:
         return None if row is None or row[0] is None else int(row[0])
 
     def rollup(self, name: str) -> DataFrame:
-        """The latest complete version of a rollup."""
+        """The latest complete version of a rollup (or of a state table)."""
         version = self.rollup_version(name)
         df = self._rollup_versions(name)
         if version is None:
@@ -134,7 +167,7 @@ class Warehouse:
         """Write ``rows`` as the next version of a rollup and return that version."""
         current = self.rollup_version(name)
         version = 0 if current is None else current + 1
-        cols = schemas.columns_of(schemas.ROLLUP_DDL[name])
+        cols = schemas.columns_of(VERSIONED_DDL[name])
         out = rows.select(*cols).withColumn("version", F.lit(version))
         _write_partitions(out, self.path(name), ["version"])
         return version

@@ -17,8 +17,9 @@ those columns can be consumed.
 * Each micro-batch is written under its own load id ``<query>-<batch>``,
   so a batch re-run after a failure replaces its own output, and the
   checkpoint makes a restart neither lose nor repeat a message.
-* After each batch the rollups are updated for the keys the batch touched,
-  with full counts recomputed from staging, never batch partials.
+* After each batch the rollups are updated for the keys the batch touched
+  from running totals (:mod:`logfold.streaming.rollup_state`): full counts
+  and means over all rows, never batch partials, without rescanning staging.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from logfold.functions.records import (
     constraint_reason, has_required, log_time, projected_fields,
 )
 from logfold.operators.ids import dense_ids
-from logfold.plans.refresh import refresh_day_rollups_for, refresh_latency_for
+from logfold.streaming.rollup_state import apply_batch, ensure_state
 from logfold.schemas import STAGING_COLUMNS
 from logfold.sources.json_scan import scan_values
 from logfold.sources.warehouse import Warehouse
@@ -89,15 +90,16 @@ class StreamBatchWriter:
         stamped = dense_ids(accepted, wh.max_staging_id()).withColumn(
             "ingestion_time", F.lit(now).cast("timestamp_ntz")
         ).checkpoint()
+        if self.rollups:
+            ensure_state(wh)
         wh.append_staging(stamped.select(*STAGING_COLUMNS), load_id)
         wh.append_table("stream_loaded", stamped.select("shard", "seq", "id"), load_id)
         rejects = validated.where(F.col("status") != "accepted").join(
             batch.select("shard", "seq", "payload"), ["shard", "seq"]
         ).select("shard", "seq", "status", "payload")
         wh.append_table("stream_rejects", rejects, load_id)
-        if self.rollups and not stamped.isEmpty():
-            refresh_day_rollups_for(wh, stamped)
-            refresh_latency_for(wh, stamped, now)
+        if self.rollups:
+            apply_batch(wh, stamped, load_id, now)
 
 
 def start_stream_ingest(messages: DataFrame, warehouse: Warehouse, checkpoint: str,

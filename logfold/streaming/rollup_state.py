@@ -1,0 +1,129 @@
+"""Running totals that keep the rollups current while a stream is consumed.
+
+Each rollup measure is additive once the mean is kept as a sum and a count:
+per (service, day) the total, error and success counts and the latency sum
+and count, and per endpoint the latency sum and count. A micro-batch adds its
+own partial sums to the stored totals of the keys it touches, and the rollup
+rows of those keys are rebuilt from the totals, so a batch costs work in
+proportion to the batch and the touched keys, never a rescan of staging, and
+counts are always full totals rather than batch partials.
+
+The totals start from one scan of staging when a stream first runs. Each
+update records the load it includes (``through_load``), so a batch retried
+after a failure is not added twice. Batch loads or purges made outside the
+stream should be followed by :func:`rebuild_state`.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, functions as F
+
+from logfold.operators.joins import join_small
+from logfold.operators.rollups import is_error, is_success, with_log_date
+from logfold.operators.upsert import upsert
+from logfold.schemas import ROLLUP_KEYS
+from logfold.sources.warehouse import Warehouse
+
+_HEALTH_KEYS = ["service", "log_date"]
+_HEALTH_SUMS = ["total_requests", "error_count", "success_count", "latency_sum", "latency_n"]
+_LATENCY_KEYS = ["endpoint"]
+_LATENCY_SUMS = ["latency_sum", "latency_n"]
+
+
+def health_partials(rows: DataFrame) -> DataFrame:
+    """Additive per (service, day) sums of staging rows."""
+    return with_log_date(rows).groupBy(*_HEALTH_KEYS).agg(
+        F.count(F.lit(1)).alias("total_requests"),
+        F.count_if(is_error(F.col("level"))).alias("error_count"),
+        F.count_if(is_success(F.col("level"), F.col("status_code"))).alias("success_count"),
+        F.sum(F.col("response_time_ms").cast("bigint")).alias("latency_sum"),
+        F.count("response_time_ms").alias("latency_n"),
+    )
+
+
+def latency_partials(rows: DataFrame) -> DataFrame:
+    """Additive per endpoint sums of staging rows with an endpoint and a latency."""
+    timed = rows.where(F.col("endpoint").isNotNull() & F.col("response_time_ms").isNotNull())
+    return timed.groupBy(*_LATENCY_KEYS).agg(
+        F.sum(F.col("response_time_ms").cast("bigint")).alias("latency_sum"),
+        F.count(F.lit(1)).alias("latency_n"),
+    )
+
+
+def _mean(total: str, n: str):
+    return F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n).cast("double"))
+
+
+def health_rows(state: DataFrame) -> DataFrame:
+    return state.select(
+        *_HEALTH_KEYS, "total_requests", "error_count", "success_count",
+        _mean("latency_sum", "latency_n").alias("avg_response_time_ms"),
+    )
+
+
+def latency_rows(state: DataFrame, now: dt.datetime) -> DataFrame:
+    return state.select(
+        "endpoint", _mean("latency_sum", "latency_n").alias("avg_response_time_ms"),
+        F.col("latency_n").alias("request_count"),
+        F.lit(now).cast("timestamp_ntz").alias("last_updated"),
+    )
+
+
+def _add(state: DataFrame, partials: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """Totals of the touched keys: stored totals plus the batch's partials."""
+    touched = state.drop("through_load")
+    touched = join_small(touched, partials.select(*keys), keys, "left_semi")
+    both = touched.unionByName(partials.select(*keys, *sums))
+    return both.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+
+
+def rebuild_state(warehouse: Warehouse, through_load: str = "rebuild") -> None:
+    """Recompute the running totals from all of staging."""
+    staging = warehouse.staging()
+    for name, partials in (("health_state", health_partials(staging)),
+                           ("latency_state", latency_partials(staging))):
+        warehouse.write_rollup(name, partials.withColumn("through_load", F.lit(through_load)))
+
+
+def _through(warehouse: Warehouse, name: str) -> str | None:
+    row = warehouse.rollup(name).select("through_load").limit(1).collect()
+    return row[0][0] if row else None
+
+
+def ensure_state(warehouse: Warehouse) -> None:
+    """Build the running totals from staging if no version exists yet."""
+    if warehouse.rollup_version("health_state") is None or \
+            warehouse.rollup_version("latency_state") is None:
+        rebuild_state(warehouse, "initial")
+
+
+def apply_batch(warehouse: Warehouse, rows: DataFrame, load_id: str, now: dt.datetime) -> None:
+    """Add a loaded batch to the totals (once) and merge the touched rollup rows."""
+    if rows.isEmpty():
+        return
+    specs = (
+        ("health_state", health_partials, _HEALTH_KEYS, _HEALTH_SUMS),
+        ("latency_state", latency_partials, _LATENCY_KEYS, _LATENCY_SUMS),
+    )
+    touched = {}
+    for name, partials_of, keys, sums in specs:
+        partials = partials_of(rows).checkpoint()
+        state = warehouse.rollup(name)
+        if _through(warehouse, name) != load_id:
+            totals = _add(state, partials, keys, sums).checkpoint()
+            merged = upsert(state.drop("through_load"), totals, keys)
+            warehouse.write_rollup(name, merged.withColumn("through_load", F.lit(load_id)).checkpoint())
+        state = warehouse.rollup(name)
+        touched[name] = join_small(state, partials.select(*keys), keys, "left_semi").checkpoint()
+    health = health_rows(touched["health_state"])
+    fresh = {
+        "daily_error_counts": health.where(F.col("error_count") > 0).select(
+            "log_date", "service", "error_count"),
+        "service_health": health,
+        "endpoint_latency": latency_rows(touched["latency_state"], now),
+    }
+    for name, rows_ in fresh.items():
+        merged = upsert(warehouse.rollup(name), rows_, ROLLUP_KEYS[name]).checkpoint()
+        warehouse.write_rollup(name, merged)
