@@ -82,6 +82,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Latest version per versioned table, learned once and then kept up to
+        # date by this writer (a warehouse has one writer at a time).
+        self._versions: dict[str, int | None] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -152,8 +155,10 @@ class Warehouse:
         return self.spark.read.schema(ddl).parquet(self.path(name))
 
     def rollup_version(self, name: str) -> int | None:
-        row = self._rollup_versions(name).agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        if name not in self._versions:
+            row = self._rollup_versions(name).agg(F.max("version")).first()
+            self._versions[name] = None if row is None or row[0] is None else int(row[0])
+        return self._versions[name]
 
     def rollup(self, name: str) -> DataFrame:
         """The latest complete version of a rollup (or of a state table)."""
@@ -170,6 +175,7 @@ class Warehouse:
         cols = schemas.columns_of(VERSIONED_DDL[name])
         out = rows.select(*cols).withColumn("version", F.lit(version))
         _write_partitions(out, self.path(name), ["version"])
+        self._versions[name] = version
         return version
 
     # -- reports ------------------------------------------------------------

@@ -6,12 +6,13 @@ shape of a Kafka topic after renaming ``partition``, ``offset``,
 ``timestamp``, ``key`` and ``value``. Any streaming or batch DataFrame with
 those columns can be consumed.
 
-* Each (shard, seq) counts once. Redelivered copies are identical rows, so
-  they share ``arrived_at``; a watermark on ``arrived_at`` bounds the
-  de-duplication state (``dropDuplicatesWithinWatermark``), and copies
-  arriving after the watermark are dropped as copies. Event time (the log
-  ``timestamp``) plays no part, so a record arriving days late still lands
-  on its own day.
+* Each (shard, seq) counts once, in whatever order messages arrive. A batch
+  drops its own repeats, then an anti join removes keys that earlier batches
+  already stored (``stream_loaded`` and ``stream_rejects``). That lookup reads
+  only the key columns, restricted to the batch's shards and sequence range
+  so Parquet statistics skip most files. No watermark is involved, so neither
+  a late message nor a late copy is ever dropped for lateness, and a record
+  arriving days after its own timestamp lands on its own day.
 * Every message is judged alone; rejected ones go to ``stream_rejects`` with
   their status.
 * Each micro-batch is written under its own load id ``<query>-<batch>``,
@@ -33,6 +34,7 @@ from logfold.functions.records import (
     constraint_reason, has_required, log_time, projected_fields,
 )
 from logfold.operators.ids import dense_ids
+from logfold.operators.joins import join_small
 from logfold.streaming.rollup_state import apply_batch, ensure_state
 from logfold.schemas import STAGING_COLUMNS
 from logfold.sources.json_scan import scan_values
@@ -72,6 +74,31 @@ def accepted_rows(validated: DataFrame) -> DataFrame:
     ).withColumn("log_date", F.col("timestamp").cast("date"))
 
 
+def seen_keys(warehouse: Warehouse, except_load: str) -> DataFrame:
+    """(shard, seq) of every message earlier loads stored, loaded or rejected."""
+    loaded = warehouse.table("stream_loaded").select("shard", "seq", "load_id")
+    rejected = warehouse.table("stream_rejects").select("shard", "seq", "load_id")
+    both = loaded.unionByName(rejected)
+    return both.where(F.col("load_id") != except_load).select("shard", "seq")
+
+
+def unseen_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> DataFrame:
+    """Messages whose (shard, seq) no earlier load has stored.
+
+    The stored keys are read only within the batch's shards and sequence
+    range; the current load's own earlier attempt is ignored, so a retried
+    batch processes the same messages again.
+    """
+    bounds = messages.agg(F.min("seq"), F.max("seq")).first()
+    if bounds[0] is None:
+        return messages
+    shards = [r[0] for r in messages.select("shard").distinct().collect()]
+    seen = seen_keys(warehouse, load_id).where(
+        F.col("seq").between(int(bounds[0]), int(bounds[1])) & F.col("shard").isin(shards)
+    )
+    return join_small(messages, seen, ["shard", "seq"], "left_anti")
+
+
 class StreamBatchWriter:
     """The ``foreachBatch`` sink: append, set aside rejects, update rollups."""
 
@@ -84,12 +111,12 @@ class StreamBatchWriter:
         wh = self.warehouse
         load_id = f"{self.name}-{batch_id:08d}"
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        batch = batch.checkpoint()
+        batch = unseen_messages(wh, batch.dropDuplicates(["shard", "seq"]), load_id).checkpoint()
         validated = validate_messages(batch).checkpoint()
-        accepted = accepted_rows(validated).checkpoint()
+        accepted = accepted_rows(validated)
         stamped = dense_ids(accepted, wh.max_staging_id()).withColumn(
             "ingestion_time", F.lit(now).cast("timestamp_ntz")
-        ).checkpoint()
+        )
         if self.rollups:
             ensure_state(wh)
         wh.append_staging(stamped.select(*STAGING_COLUMNS), load_id)
@@ -104,23 +131,15 @@ class StreamBatchWriter:
 
 def start_stream_ingest(messages: DataFrame, warehouse: Warehouse, checkpoint: str,
                         name: str = "stream", rollups: bool = True,
-                        dedupe_delay: str = "7 days", available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     """Start consuming ``messages`` (a streaming DataFrame) into the warehouse.
 
-    ``dedupe_delay`` bounds how long after a message's ``arrived_at`` a
-    redelivered copy is still recognised by state; later copies are dropped
-    by the watermark. With ``available_now`` the query processes what is
-    available and stops.
+    ``checkpoint`` (on shared storage) records the source progress, so a
+    restart resumes where the last completed batch ended. With
+    ``available_now`` the query processes what is available and stops.
     """
     warehouse.create_tables()
-    # Watermarks need a zoned timestamp; the cast only orders arrival times.
-    deduped = (
-        messages.withColumn("_arrived", F.col("arrived_at").cast("timestamp"))
-        .withWatermark("_arrived", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["shard", "seq"])
-        .drop("_arrived")
-    )
-    writer = deduped.writeStream.foreachBatch(StreamBatchWriter(warehouse, name, rollups))
+    writer = messages.writeStream.foreachBatch(StreamBatchWriter(warehouse, name, rollups))
     writer = writer.option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
