@@ -25,7 +25,6 @@ def import_tables(warehouse: Warehouse, staging: DataFrame | None = None,
                   health: DataFrame | None = None) -> None:
     """Adopt existing tables: staged rows are appended under one import load,
     and each given rollup becomes that rollup's next version."""
-    warehouse.create_tables()
     if staging is not None:
         warehouse.append_staging(with_log_date(staging), new_load_id("import"))
     for name, df in (("daily_error_counts", errors), ("endpoint_latency", latency),
@@ -40,7 +39,6 @@ def append_staging(warehouse: Warehouse, rows: DataFrame) -> str:
     Nothing is deduplicated: appending the same rows again stores them twice.
     Returns the load id.
     """
-    warehouse.create_tables()
     load_id = new_load_id("append")
     warehouse.append_staging(with_log_date(rows), load_id)
     return load_id

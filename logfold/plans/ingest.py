@@ -242,7 +242,6 @@ def ingest_logs(warehouse: Warehouse, requests: DataFrame, files: DataFrame,
     """
     if on_violation not in ON_VIOLATION:
         raise ValueError(f"on_violation must be one of {ON_VIOLATION}")
-    warehouse.create_tables()
     done = warehouse.table("ingest_report").select("request_id")
     pending = join_small(requests.select("request_id", "path"), done, "request_id", "left_anti")
     # Checkpointed, not cached: the report table it was read from changes below.

@@ -99,7 +99,10 @@ class Warehouse:
             return False
 
     def create_tables(self) -> None:
-        """Create any missing table, empty, with its declared schema; safe to repeat."""
+        """Create any missing table, empty, with its declared schema; safe to repeat.
+
+        Optional: readers treat a table that was never written as empty.
+        """
         empty = {"staging_logs": (STAGING_STORED_DDL, ["log_date", "load_id"])}
         for name, ddl in LOAD_TABLES.items():
             empty[name] = (ddl, ["load_id"])
@@ -112,8 +115,15 @@ class Warehouse:
 
     # -- staging ------------------------------------------------------------
 
+    def _read(self, name: str, ddl: str) -> DataFrame:
+        """A table of the warehouse, or an empty one with its schema when it
+        has not been written yet."""
+        if not self._exists(name):
+            return self.spark.createDataFrame([], ddl)
+        return self.spark.read.schema(ddl).parquet(self.path(name))
+
     def staging_with_load_id(self) -> DataFrame:
-        return self.spark.read.schema(STAGING_STORED_DDL).parquet(self.path("staging_logs"))
+        return self._read("staging_logs", STAGING_STORED_DDL)
 
     def staging(self) -> DataFrame:
         """Every staged row, with the declared staging columns."""
@@ -134,6 +144,7 @@ class Warehouse:
             [(int(count), None if max_id is None else int(max_id), now)],
             "rows bigint, max_id bigint, written_at timestamp_ntz")
         self.append_table("staging_loads", record, load_id)
+        out = _spread_for_write(out, ["log_date", "id"])
         _write_partitions(out, self.path("staging_logs"), ["log_date", "load_id"])
 
     def max_staging_id(self) -> int:
@@ -151,8 +162,7 @@ class Warehouse:
     # -- rollups ------------------------------------------------------------
 
     def _rollup_versions(self, name: str) -> DataFrame:
-        ddl = VERSIONED_DDL[name] + ", version int"
-        return self.spark.read.schema(ddl).parquet(self.path(name))
+        return self._read(name, VERSIONED_DDL[name] + ", version int")
 
     def rollup_version(self, name: str) -> int | None:
         if name not in self._versions:
@@ -186,7 +196,17 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """One of the append-only load tables (reports, quarantine, provenance)."""
-        return self.spark.read.schema(LOAD_TABLES[name]).parquet(self.path(name))
+        return self._read(name, LOAD_TABLES[name])
+
+
+def _spread_for_write(df: DataFrame, order: list[str]) -> DataFrame:
+    """Range-partition small inputs over the cluster's cores before a partitioned
+    write, so the write runs in parallel and each task writes a contiguous range
+    of days. Inputs that already have many partitions are written as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartitionByRange(cores, *order)
+    return df
 
 
 def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:

@@ -66,7 +66,6 @@ class LandingBatchWriter:
 def start_landing_watch(deliveries: DataFrame, warehouse: Warehouse, checkpoint: str,
                         name: str = "landing", available_now: bool = True) -> StreamingQuery:
     """Start loading a stream of delivered files into the warehouse."""
-    warehouse.create_tables()
     writer = deliveries.writeStream.foreachBatch(LandingBatchWriter(warehouse, name))
     writer = writer.option("checkpointLocation", checkpoint).queryName(name)
     if available_now:

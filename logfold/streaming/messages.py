@@ -138,7 +138,6 @@ def start_stream_ingest(messages: DataFrame, warehouse: Warehouse, checkpoint: s
     restart resumes where the last completed batch ended. With
     ``available_now`` the query processes what is available and stops.
     """
-    warehouse.create_tables()
     writer = messages.writeStream.foreachBatch(StreamBatchWriter(warehouse, name, rollups))
     writer = writer.option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
