@@ -85,3 +85,21 @@ __all__ = [
     "import_tables", "append_staging", "ingest_then_refresh", "refresh_after_purge",
     "ingest_and_update_errors", "update_latency_after_load", "F",
 ]
+
+
+def quarantine_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Judge each delivered file alone and write every element that would not
+    reach staging, with its reason, to the quarantine table. Returns the
+    quarantined rows (file_id, position, reason, element)."""
+    from logfold.plans import ingest as ing
+
+    scanned = ing.classify_scan(ing.scan_files(files.select("file_id", "body"))).checkpoint()
+    classified = scanned.where(F.col("position").isNotNull())
+    rejects = ing.quarantine(classified, "file_id").select(
+        F.lit(None).cast("bigint").alias("request_id"), "file_id", "position", "reason", "element"
+    )
+    load_id = new_load_id("quarantine")
+    warehouse.append_table("quarantine", rejects, load_id)
+    return warehouse.table("quarantine").where(F.col("load_id") == load_id).select(
+        "file_id", "position", "reason", "element"
+    )

@@ -48,8 +48,7 @@ def refresh_rollups(warehouse: Warehouse, now: dt.datetime) -> DataFrame:
     for name in ROLLUP_TABLES:
         try:
             rows = fresh[name].checkpoint()
-            merged = upsert(warehouse.rollup(name), rows, ROLLUP_KEYS[name]).checkpoint()
-            warehouse.write_rollup(name, merged)
+            warehouse.write_rollup(name, upsert(warehouse.rollup(name), rows, ROLLUP_KEYS[name]))
             written.append((name, rows.count()))
         except Exception as exc:
             failures.append((name, exc))
@@ -71,8 +70,7 @@ def refresh_rollup(warehouse: Warehouse, name: str, now: dt.datetime) -> int:
         "service_health": lambda s: service_health(s),
     }[name]
     fresh = compute(warehouse.staging()).checkpoint()
-    merged = upsert(warehouse.rollup(name), fresh, ROLLUP_KEYS[name]).checkpoint()
-    warehouse.write_rollup(name, merged)
+    warehouse.write_rollup(name, upsert(warehouse.rollup(name), fresh, ROLLUP_KEYS[name]))
     return fresh.count()
 
 
@@ -95,7 +93,6 @@ def refresh_errors_incrementally(warehouse: Warehouse, new_rows: DataFrame) -> D
     staging = join_small(staging, touched, ["log_date", "service"], "left_semi")
     fresh = daily_error_counts(staging).checkpoint()
     merged = upsert(warehouse.rollup("daily_error_counts"), fresh, ROLLUP_KEYS["daily_error_counts"])
-    merged = merged.checkpoint()
     warehouse.write_rollup("daily_error_counts", merged)
     return warehouse.rollup("daily_error_counts")
 
@@ -111,8 +108,7 @@ def refresh_day_rollups_for(warehouse: Warehouse, new_rows: DataFrame) -> None:
     health = service_health(staging).checkpoint()
     errors = errors_from_health(health)
     for name, fresh in (("daily_error_counts", errors), ("service_health", health)):
-        merged = upsert(warehouse.rollup(name), fresh, ROLLUP_KEYS[name]).checkpoint()
-        warehouse.write_rollup(name, merged)
+        warehouse.write_rollup(name, upsert(warehouse.rollup(name), fresh, ROLLUP_KEYS[name]))
 
 
 def refresh_latency_for(warehouse: Warehouse, new_rows: DataFrame, now: dt.datetime) -> None:
@@ -128,7 +124,7 @@ def refresh_latency_for(warehouse: Warehouse, new_rows: DataFrame, now: dt.datet
     staging = join_small(staging, touched, "endpoint", "left_semi")
     fresh = endpoint_latency(staging, now).checkpoint()
     merged = upsert(warehouse.rollup("endpoint_latency"), fresh, ROLLUP_KEYS["endpoint_latency"])
-    warehouse.write_rollup("endpoint_latency", merged.checkpoint())
+    warehouse.write_rollup("endpoint_latency", merged)
 
 
 def _staging_table_name(warehouse: Warehouse) -> str:

@@ -89,12 +89,13 @@ def unseen_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) ->
     range; the current load's own earlier attempt is ignored, so a retried
     batch processes the same messages again.
     """
-    bounds = messages.agg(F.min("seq"), F.max("seq")).first()
-    if bounds[0] is None:
+    lo, hi, shards = messages.agg(
+        F.min("seq"), F.max("seq"), F.collect_set("shard")
+    ).first()
+    if lo is None:
         return messages
-    shards = [r[0] for r in messages.select("shard").distinct().collect()]
     seen = seen_keys(warehouse, load_id).where(
-        F.col("seq").between(int(bounds[0]), int(bounds[1])) & F.col("shard").isin(shards)
+        F.col("seq").between(int(lo), int(hi)) & F.col("shard").isin(list(shards))
     )
     return join_small(messages, seen, ["shard", "seq"], "left_anti")
 
@@ -111,7 +112,8 @@ class StreamBatchWriter:
         wh = self.warehouse
         load_id = f"{self.name}-{batch_id:08d}"
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        batch = unseen_messages(wh, batch.dropDuplicates(["shard", "seq"]), load_id).checkpoint()
+        batch = batch.dropDuplicates(["shard", "seq"]).checkpoint()
+        batch = unseen_messages(wh, batch, load_id).checkpoint()
         validated = validate_messages(batch).checkpoint()
         accepted = accepted_rows(validated)
         stamped = dense_ids(accepted, wh.max_staging_id()).withColumn(

@@ -85,11 +85,23 @@ def rebuild_state(warehouse: Warehouse, through_load: str = "rebuild") -> None:
     for name, partials in (("health_state", health_partials(staging)),
                            ("latency_state", latency_partials(staging))):
         warehouse.write_rollup(name, partials.withColumn("through_load", F.lit(through_load)))
+        _mark(warehouse, name, through_load)
+
+
+_APPLIED: dict[tuple[str, str], str | None] = {}
 
 
 def _through(warehouse: Warehouse, name: str) -> str | None:
-    row = warehouse.rollup(name).select("through_load").limit(1).collect()
-    return row[0][0] if row else None
+    """The last load included in a state table (remembered after the first read)."""
+    key = (warehouse.root, name)
+    if key not in _APPLIED:
+        row = warehouse.rollup(name).select("through_load").limit(1).collect()
+        _APPLIED[key] = row[0][0] if row else None
+    return _APPLIED[key]
+
+
+def _mark(warehouse: Warehouse, name: str, load_id: str) -> None:
+    _APPLIED[(warehouse.root, name)] = load_id
 
 
 def ensure_state(warehouse: Warehouse) -> None:
@@ -114,9 +126,11 @@ def apply_batch(warehouse: Warehouse, rows: DataFrame, load_id: str, now: dt.dat
         if _through(warehouse, name) != load_id:
             totals = _add(state, partials, keys, sums).checkpoint()
             merged = upsert(state.drop("through_load"), totals, keys)
-            warehouse.write_rollup(name, merged.withColumn("through_load", F.lit(load_id)).checkpoint())
-        state = warehouse.rollup(name)
-        touched[name] = join_small(state, partials.select(*keys), keys, "left_semi").checkpoint()
+            warehouse.write_rollup(name, merged.withColumn("through_load", F.lit(load_id)))
+            _mark(warehouse, name, load_id)
+            touched[name] = totals
+        else:
+            touched[name] = join_small(state, partials.select(*keys), keys, "left_semi")
     health = health_rows(touched["health_state"])
     fresh = {
         "daily_error_counts": health.where(F.col("error_count") > 0).select(
@@ -125,5 +139,4 @@ def apply_batch(warehouse: Warehouse, rows: DataFrame, load_id: str, now: dt.dat
         "endpoint_latency": latency_rows(touched["latency_state"], now),
     }
     for name, rows_ in fresh.items():
-        merged = upsert(warehouse.rollup(name), rows_, ROLLUP_KEYS[name]).checkpoint()
-        warehouse.write_rollup(name, merged)
+        warehouse.write_rollup(name, upsert(warehouse.rollup(name), rows_, ROLLUP_KEYS[name]))
