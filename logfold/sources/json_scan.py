@@ -34,6 +34,9 @@ from logfold.schemas import RECORD_FIELDS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WHITESPACE = re.compile(r"[ \t\n\r]*")
+# A JSON escape such as "\ud800" decodes to a lone surrogate, which no UTF-8
+# string (and so no Spark string) can hold.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def new_scanner():
@@ -73,7 +76,7 @@ def json_kind(value) -> str:
 def _field(value) -> dict:
     kind = json_kind(value)
     if kind == "string":
-        text = value
+        text = _LONE_SURROGATE.sub("\ufffd", value)
     elif kind == "number":
         text = str(value) if isinstance(value, int) else repr(value)
     else:

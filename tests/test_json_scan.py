@@ -88,3 +88,11 @@ def test_scan_matches_standard_library_on_delivered_files(spark, data_dir):
             kind = {dict: "object", list: "array", str: "string", bool: "boolean",
                     type(None): "null"}.get(type(value), "number")
             assert r.kind == kind
+
+
+def test_lone_surrogate_escape_is_replaced_not_fatal(spark):
+    body = '[{"timestamp": "2025-09-01", "service": "a\\ud800b", "level": "INFO"}]'
+    files = spark.createDataFrame([(1, body)], "file_id bigint, body string")
+    rows = scan_arrays(files, ["file_id"], "body").where(F.col("position").isNotNull()).collect()
+    assert rows[0].fields.service.text == "a�b"
+    assert rows[0].element == body[1:-1]
