@@ -19,6 +19,7 @@ def read_staging(spark: SparkSession, url: str, table: str = "staging_logs",
                  properties: dict | None = None, num_partitions: int = 64) -> DataFrame:
     """Read a staging table in parallel ranges of ``id``, with the declared columns."""
     props = dict(properties or {})
+    props.setdefault("preferTimestampNTZ", "true")
     bounds = spark.read.jdbc(
         url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) AS id_bounds",
         properties=props,
