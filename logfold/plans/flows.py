@@ -33,6 +33,14 @@ def import_tables(warehouse: Warehouse, staging: DataFrame | None = None,
             warehouse.write_rollup(name, df)
 
 
+def adopt_tables(warehouse: Warehouse, staging_path: str, errors: DataFrame | None = None,
+                 latency: DataFrame | None = None, health: DataFrame | None = None) -> None:
+    """Adopt an existing staging table in place (no copy) and import the given
+    rollups as their next versions."""
+    warehouse.adopt_staging(staging_path)
+    import_tables(warehouse, errors=errors, latency=latency, health=health)
+
+
 def append_staging(warehouse: Warehouse, rows: DataFrame) -> str:
     """Append staging rows (with ``log_date`` derived when absent) as a new load.
 

@@ -138,6 +138,8 @@ def purge_staging_before(warehouse: Warehouse, cutoff: dt.date) -> list[dt.date]
     Each purged day is cleared by a static partition overwrite through a
     catalog table over the staging folder, so Spark removes the day's files.
     """
+    if warehouse.adopted_path() is not None:
+        raise ValueError("an adopted staging table cannot be purged; import it instead")
     staging = warehouse.staging_with_load_id()
     days = sorted(
         r[0] for r in staging.where(F.col("log_date") < F.lit(cutoff))

@@ -49,6 +49,10 @@ LANDING_REPORT_DDL = (
     "rejected bigint, loaded bigint, load_id string"
 )
 STAGING_LOADS_DDL = "rows bigint, max_id bigint, written_at timestamp_ntz, load_id string"
+STAGING_BASE_DDL = "path string, load_id string"
+# Declared staging columns of an adopted table (it carries no log_date).
+STAGING_SOURCE_DDL = ", ".join(schemas.STAGING_DDL.split(", ")[:-1])
+ADOPTED_LOAD = "adopted"
 ROLLUP_TABLES = ("daily_error_counts", "endpoint_latency", "service_health")
 # Running totals kept by the stream consumer; ``through_load`` names the last
 # load whose rows they include.
@@ -69,6 +73,7 @@ LOAD_TABLES = {
     "landing_loaded": LANDING_LOADED_DDL,
     "landing_report": LANDING_REPORT_DDL,
     "staging_loads": STAGING_LOADS_DDL,
+    "staging_base": STAGING_BASE_DDL,
 }
 
 
@@ -122,8 +127,41 @@ class Warehouse:
             return self.spark.createDataFrame([], ddl)
         return self.spark.read.schema(ddl).parquet(self.path(name))
 
+    def adopt_staging(self, path: str) -> None:
+        """Use an existing staging table in place, without copying it.
+
+        ``path`` is a Parquet table with the declared staging columns (no
+        ``log_date``). Its rows are read under the warehouse's own loads as the
+        ``adopted`` load; its row count and largest id are recorded once, so
+        later loads continue its ids without scanning it. Adopted rows cannot
+        be purged; import them (copy) instead when old days must be deleted.
+        """
+        base = self.spark.read.schema(STAGING_SOURCE_DDL).parquet(path)
+        count, max_id = base.agg(F.count(F.lit(1)), F.max("id")).first()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        record = self.spark.createDataFrame(
+            [(int(count), None if max_id is None else int(max_id), now)],
+            "rows bigint, max_id bigint, written_at timestamp_ntz")
+        self.append_table("staging_loads", record, ADOPTED_LOAD)
+        self.append_table("staging_base", self.spark.createDataFrame([(path,)], "path string"),
+                          ADOPTED_LOAD)
+        self._base = path
+
+    def adopted_path(self) -> str | None:
+        if not hasattr(self, "_base"):
+            rows = self.table("staging_base").select("path").limit(1).collect()
+            self._base = rows[0][0] if rows else None
+        return self._base
+
     def staging_with_load_id(self) -> DataFrame:
-        return self._read("staging_logs", STAGING_STORED_DDL)
+        own = self._read("staging_logs", STAGING_STORED_DDL)
+        path = self.adopted_path()
+        if path is None:
+            return own
+        base = self.spark.read.schema(STAGING_SOURCE_DDL).parquet(path)
+        base = base.withColumn("log_date", F.col("timestamp").cast("date")).withColumn(
+            "load_id", F.lit(ADOPTED_LOAD))
+        return own.unionByName(base)
 
     def staging(self) -> DataFrame:
         """Every staged row, with the declared staging columns."""
@@ -156,7 +194,7 @@ class Warehouse:
         loads = self.table("staging_loads").agg(F.max("max_id"), F.count(F.lit(1))).first()
         if loads[1]:
             return int(loads[0] or 0)
-        row = self.staging_with_load_id().agg(F.max("id")).first()
+        row = self._read("staging_logs", STAGING_STORED_DDL).agg(F.max("id")).first()
         return int(row[0]) if row and row[0] is not None else 0
 
     # -- rollups ------------------------------------------------------------
