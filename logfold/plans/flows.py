@@ -89,11 +89,6 @@ def update_latency_after_load(warehouse: Warehouse, new_rows: DataFrame, now: dt
     return warehouse.rollup("endpoint_latency")
 
 
-__all__ = [
-    "import_tables", "append_staging", "ingest_then_refresh", "refresh_after_purge",
-    "ingest_and_update_errors", "update_latency_after_load", "F",
-]
-
 
 def quarantine_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Judge each delivered file alone and write every element that would not

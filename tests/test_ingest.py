@@ -7,7 +7,7 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
+
 
 from logfold.plans import ingest as ing
 from logfold.sources.warehouse import Warehouse

@@ -91,3 +91,22 @@ def test_incremental_error_refresh_equals_full_refresh(spark, scratch):
     wh.append_staging(new, "extra")
     got = sorted(map(tuple, refresh.refresh_errors_incrementally(wh, new).collect()))
     assert got == [(dt.date(2024, 2, 20), "late", 1), (dt.date(2024, 3, 1), "cart", 3)]
+
+
+def test_adopted_staging_is_read_in_place(spark, scratch):
+    base = f"{scratch}/existing_staging"
+    _staging(spark).write.parquet(base)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    flows.adopt_tables(wh, base)
+    assert wh.staging().count() == len(ROWS)
+    assert wh.max_staging_id() == 5
+    flows.append_staging(wh, _staging(spark, [(9, D(2024, 3, 3), "mail", "ERROR", None, None, None)]))
+    assert wh.staging().count() == len(ROWS) + 1
+    assert Warehouse(spark, f"{scratch}/wh").max_staging_id() == 9
+    written = {r.rollup: r.rows_written for r in refresh.refresh_rollups(wh, NOW).collect()}
+    assert written["daily_error_counts"] == 3
+    try:
+        refresh.purge_staging_before(wh, dt.date(2024, 3, 2))
+        raise AssertionError("purging an adopted table must fail")
+    except ValueError:
+        pass

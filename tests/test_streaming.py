@@ -6,7 +6,6 @@ All messages and files here are made up for the tests.
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from logfold.plans import flows, refresh
 from logfold.sources.tables import TABLE_DDL
