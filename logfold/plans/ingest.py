@@ -131,19 +131,22 @@ def classify_scan(scan: DataFrame) -> DataFrame:
         .withColumn("timestamp_text", timestamp_text(F.col("fields")))
         .withColumn("log_time", log_time(F.col("fields")))
     )
-    kept = F.col("has_required") & F.col("log_time").isNotNull()
-    el = el.withColumn("kept", kept)
-    # The constraint test comes first so that a filter on ``violation``, which
-    # Spark pushes below this projection, parses timestamps only of breaches.
-    reason = constraint_reason(F.col("fields"))
-    el = el.withColumn("violation", F.when(reason.isNotNull() & F.col("kept"), reason))
+    # One reason column decides everything else, so the timestamp is parsed
+    # once for it (and once for ``log_time``) rather than again per flag.
+    breach = constraint_reason(F.col("fields"))
     reason = (
         F.when(F.col("kind") != "object", "not_object")
         .when(~F.col("has_required"), "missing_field")
         .when(F.col("log_time").isNull(), "bad_timestamp")
-        .when(F.col("violation").isNotNull(), "constraint")
+        .when(breach.isNotNull(), "constraint")
+    )
+    el = el.withColumn("skip_reason", reason)
+    el = el.withColumn(
+        "kept", F.col("has_required") & F.coalesce(F.col("skip_reason") == "constraint", F.lit(True))
+    )
+    return el.withColumn(
+        "violation", F.when(F.col("skip_reason") == "constraint", constraint_reason(F.col("fields")))
     )
-    return el.withColumn("skip_reason", reason)
 
 
 def project_records(classified: DataFrame, keys=("file_id",)) -> DataFrame:

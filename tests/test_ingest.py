@@ -8,7 +8,6 @@ import json
 
 import pytest
 
-
 from logfold.plans import ingest as ing
 from logfold.sources.warehouse import Warehouse
 
