@@ -80,6 +80,20 @@ def test_stream_counts_each_message_once_across_batches_and_restarts(spark, scra
         (0, 0), (0, 1), (1, 0), (2, 0)]
 
 
+def test_messages_arriving_out_of_order_are_all_loaded(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    source_dir = f"{scratch}/messages"
+    newer = [_msg(0, s, D(2025, 10, 20, 0, s), **_rec("2025-10-20T10:00:00Z")) for s in range(10, 13)]
+    older = [_msg(1, s, D(2025, 9, 1, 0, s), **_rec("2025-09-01T10:00:00Z")) for s in range(0, 3)]
+    _write(spark, source_dir, newer)
+    _write(spark, source_dir, older + [newer[0]])
+    source = (spark.readStream.schema(TABLE_DDL["log_stream"])
+              .option("maxFilesPerTrigger", 1).parquet(source_dir))
+    start_stream_ingest(source, wh, f"{scratch}/checkpoint", name="t2").awaitTermination()
+    keys = sorted((r.shard, r.seq) for r in stream_loaded_rows(wh).collect())
+    assert keys == [(0, 10), (0, 11), (0, 12), (1, 0), (1, 1), (1, 2)]
+
+
 def test_landing_watch_loads_each_delivery_once(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     good = json.dumps([_rec("2025-09-01T10:00:00Z"), 7, _rec("2025-09-01T11:00:00Z")])

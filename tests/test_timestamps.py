@@ -46,7 +46,7 @@ def test_worked_cases(spark):
     assert got == [e for _, e in CASES]
 
 
-def _reference(text):
+def _stdlib_reading(text):
     """The standard library's reading of a string from the accepted grammar."""
     try:
         return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).strftime("%Y-%m-%d %H:%M:%S")
@@ -84,4 +84,4 @@ offsets = st.one_of(
 @given(st.lists(st.tuples(dates, times, offsets), min_size=20, max_size=40))
 def test_agrees_with_standard_library_on_the_grammar(spark, parts):
     texts = [d + t + (o if t else "") for d, t, o in parts]
-    assert _run(spark, texts) == [_reference(t) for t in texts]
+    assert _run(spark, texts) == [_stdlib_reading(t) for t in texts]
