@@ -1,4 +1,7 @@
-"""The JSON tokenizer: strict grammar, exact element text, field kinds."""
+"""The JSON tokenizer: strict grammar, exact element text, field kinds.
+
+The documents here are made up for the tests; many are malformed on purpose.
+"""
 
 import json
 

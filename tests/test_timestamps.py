@@ -1,4 +1,7 @@
-"""ISO 8601 timestamp normalization against worked cases and the standard library."""
+"""ISO 8601 timestamp normalization against worked cases and the standard library.
+
+The timestamp strings are made up for the tests, some invalid on purpose.
+"""
 
 import datetime as dt
 
