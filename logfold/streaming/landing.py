@@ -8,8 +8,9 @@ constraint breach load nothing. Every delivery is its own load unit, so a
 redelivered file (new ``file_id``, same path) loads again, as a repeated
 request would. Ids continue staging's ids and increase in (file_id,
 position) order within a batch. The checkpoint records which input files
-were consumed, so a restart neither loses nor repeats a delivery, and each
-batch writes under its own load id so a retried batch replaces its output.
+were consumed, a delivery already reported by an earlier batch is skipped,
+so a restart neither loses nor repeats a delivery, and each batch writes
+under its own load id so a retried batch replaces its output.
 """
 
 from __future__ import annotations
@@ -21,11 +22,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.records import projected_fields
 from logfold.operators.ids import stamp_rows
+from logfold.operators.joins import join_small
 from logfold.plans import ingest as ing
 from logfold.schemas import STAGING_COLUMNS
 from logfold.sources.warehouse import Warehouse
 
 
+def unseen_deliveries(warehouse: Warehouse, files: DataFrame, load_id: str) -> DataFrame:
+    """Deliveries whose file_id no earlier batch has reported.
+
+    The checkpoint already keeps an input file from being read twice; this also
+    keeps a delivery that reappears in another input file from loading again.
+    The current batch's own earlier attempt is ignored, so a retry redoes it.
+    """
+    done = (warehouse.table("landing_report").where(F.col("load_id") != load_id)
+            .select("file_id"))
+    return join_small(files.dropDuplicates(["file_id"]), done, "file_id", "left_anti")
+
+
 class LandingBatchWriter:
     """The ``foreachBatch`` sink for delivered files."""
 
@@ -37,7 +51,7 @@ class LandingBatchWriter:
         wh = self.warehouse
         load_id = f"{self.name}-{batch_id:08d}"
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        files = batch.select("file_id", "path", "body").checkpoint()
+        files = unseen_deliveries(wh, batch.select("file_id", "path", "body"), load_id).checkpoint()
         scan = ing.classify_scan(ing.scan_files(files.select("file_id", "body"))).checkpoint()
         classified = scan.where(F.col("position").isNotNull())
         records = ing.loadable_records(classified, "file_id").select(

@@ -108,6 +108,8 @@ def test_landing_watch_loads_each_delivery_once(spark, scratch):
     spark.createDataFrame([(3, "p/a.json", good, D(2025, 9, 2))], ddl).coalesce(1).write.mode(
         "append").parquet(folder)
     start_landing_watch(source, wh, checkpoint).awaitTermination()
+    spark.createDataFrame([(1, "p/a.json", good, D(2025, 9, 1))], ddl).coalesce(1).write.mode(
+        "append").parquet(folder)
     start_landing_watch(source, wh, checkpoint).awaitTermination()
     rows = landing_loaded_rows(wh).collect()
     assert sorted((r.file_id, r.position) for r in rows) == [(1, 0), (1, 2), (3, 0), (3, 2)]
