@@ -70,9 +70,10 @@ def _files(spark, folder):
     return out
 
 
-@pytest.fixture(scope="module")
-def odd(data_dir):
-    return f"{data_dir}/odd"
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def odd(request, data_dir):
+    """A folder of the given tables: the dirty copy, and one scale of the clean ones."""
+    return f"{data_dir}/{request.param}"
 
 
 def test_ingest_report_and_quarantine(spark, odd):
@@ -140,3 +141,41 @@ def test_validate_stream_records(spark, odd):
         expected[(r.shard, r.seq)] = (status, t)
     got = {(r.shard, r.seq): (r.status, r.log_time) for r in jobs.validate_stream_records(spark, odd).collect()}
     assert got == expected
+
+
+def test_check_log_files(spark, odd):
+    files = _files(spark, odd)
+    by_path = {}
+    for fid, (path, _) in sorted(files.items()):
+        by_path.setdefault(path, fid)
+    expected = {}
+    for r in spark.read.parquet(f"{odd}/load_requests.parquet").collect():
+        fid = by_path.get(r.path)
+        if fid is None:
+            expected[r.request_id] = ("missing", None)
+        elif files[fid][1] is None:
+            expected[r.request_id] = ("unreadable", None)
+        else:
+            expected[r.request_id] = ("ok", len(files[fid][1]))
+    got = {r.request_id: (r.status, r.elements) for r in jobs.check_log_files(spark, odd).collect()}
+    assert got == expected
+
+
+def test_element_rules(spark, odd):
+    required, times, breaches = {}, {}, {}
+    for fid, (_, elements) in _files(spark, odd).items():
+        for pos, e in enumerate(elements or []):
+            is_obj = isinstance(e, dict)
+            required[(fid, pos)] = is_obj and all(k in e for k in ("timestamp", "service", "level"))
+            if is_obj and "timestamp" in e:
+                text = e["timestamp"] if isinstance(e["timestamp"], str) else None
+                times[(fid, pos)] = (text, _time(text))
+            if required[(fid, pos)] and _time(e["timestamp"]) is not None and _violation(e):
+                breaches[(fid, pos)] = _violation(e)
+    got = {(r.file_id, r.position): r.has_required for r in jobs.require_fields(spark, odd).collect()}
+    assert got == required
+    got = {(r.file_id, r.position): (r.timestamp_text, r.log_time)
+           for r in jobs.normalize_timestamps(spark, odd).collect()}
+    assert got == times
+    got = {(r.file_id, r.position): r.reason for r in jobs.enforce_constraints(spark, odd).collect()}
+    assert got == breaches
