@@ -18,6 +18,6 @@ def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str],
     ``small`` is counted first, so it should be cheap to evaluate (a small
     table, or a persisted or checkpointed result).
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
+    if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
