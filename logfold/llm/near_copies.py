@@ -6,8 +6,8 @@ than half of them, so it is enough to look at the rarer half of each sketch: inv
 lists of those values name the candidates. An estimate from the sketch of the union drops
 most false ones and the full sets decide about the rest.
 
-A long inverted list would name too many pairs. Its members are first compared with a few
-hubs, which joins the copies of one text into one component. Members still apart are then
+A long inverted list would name too many pairs. Its members are first compared with a
+hub, which joins the copies of one text into one component. Members still apart are then
 compared by an exact prefix filter over their full sets, so no link is lost.
 """
 
@@ -33,8 +33,8 @@ SHINGLE = 5
 SKETCH = 64
 #: Of 64 sketch values, two sets of similarity 0.75 share 48 on average; fewer than 32 has a chance below 1 in 100,000.
 RARER = 33
-SHORT_LIST = 64
-HUBS = 2
+SHORT_LIST = 32
+HUBS = 1
 #: The estimate of a pair of similarity 0.75 falls below this with a chance below 1 in 100,000.
 LEAST_ESTIMATE = 0.5
 MIXER = np.uint64(0x9E3779B97F4A7C15)
