@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from logfold.llm.id_ranges import NO_ID, IdRanges, id_key
 from logfold.llm.storage import new_folder, read_table, stored
-from logfold.llm.tokens import Encoder, vocabulary_text
+from logfold.llm.tokens import encoder, vocabulary_text
 
 MAGIC = int.from_bytes(b"TOKENIDX", "little")
 END = 0
@@ -140,9 +140,9 @@ def write_tokens(docs: DataFrame, vocabulary: str, folder: str) -> DataFrame:
 
     def write(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("text", "ascending")])
-        keys, encoder = table["key"].to_numpy(), Encoder(vocabulary)
+        keys, encode = table["key"].to_numpy(), encoder(vocabulary).encode
         end = END.to_bytes(4, "little")
-        ids = [encoder.encode(text) + end for chunk in table["text"].chunks for text in chunk.to_pylist()]
+        ids = [encode(text) + end for chunk in table["text"].chunks for text in chunk.to_pylist()]
         path = f"{folder}/ids-{uuid.uuid4().hex}.bin"
         write_file(path, keys, ids)
         return pa.table({"file": [path], "first_key": [int(keys[0])], "n_docs": [len(ids)],

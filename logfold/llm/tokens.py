@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -78,13 +79,19 @@ class Encoder:
         return self._word(first) + b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def encoder(vocabulary: str) -> Encoder:
+    """This process's encoder, which later tasks find with the words it remembers."""
+    return Encoder(vocabulary)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id and n_tokens of every row; null text counts as empty."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encode = encoder(vocabulary).encode
         for batch in batches:
-            sizes = [len(encoder.encode(t)) // 4 for t in batch.column(1).to_pylist()]
+            sizes = [len(encode(t)) // 4 for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())],
                                              ["doc_id", "n_tokens"])
 
