@@ -31,7 +31,7 @@ TIMESTAMP_PATTERN = (
     r"(?s)^(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2})"
     r"|(\d{4})-W(\d{2})(?:-(\d))?|(\d{4})W(\d{2})(\d)?)"
     r"(?:.(\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2})(\d{2})?)?(?:[.,]\d+)?"
-    r"(?:([+-])(\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2}))?)?)?$"
+    r"(?:([+-])(\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2}))?)?)?\z"
 )
 # Canonical form of a match: calendar year, month, day | week year, week,
 # weekday | hour, minute, second | offset hours, minutes, seconds.
@@ -62,16 +62,17 @@ def _week_date(year: Column, week: Column, weekday: Column) -> Column:
 def normalize_timestamp(text: Column) -> Column:
     """Wall-clock ``timestamp_ntz`` of an ISO 8601 string column, or null."""
     t = F.replace(text, F.lit("Z"), F.lit("+00:00"))
-    canonical = F.regexp_replace(t, TIMESTAMP_PATTERN, _CANONICAL)
+    matches = t.rlike(TIMESTAMP_PATTERN)
+    canonical = F.when(matches, F.regexp_replace(t, TIMESTAMP_PATTERN, _CANONICAL))
     p = F.from_csv(canonical, _PARTS_SCHEMA, {"sep": "|", "mode": "PERMISSIVE"})
     year, month, day = p["y"], p["mo"], p["d"]
     wyear, week, wday = p["wy"], p["w"], p["wd"]
     hour, minute, second = p["h"], p["mi"], p["s"]
     off_h, off_m, off_s = p["oh"], p["om"], p["os"]
 
-    wyear_i = wyear.cast("int")
+    wyear_i = wyear.try_cast("int")
     week_date = _week_date(
-        wyear_i, week.cast("int"), F.coalesce(wday.cast("int"), F.lit(1))
+        wyear_i, week.try_cast("int"), F.coalesce(wday.try_cast("int"), F.lit(1))
     )
     date_text = F.coalesce(
         F.concat(year, F.lit("-"), month, F.lit("-"), day),
@@ -81,10 +82,10 @@ def normalize_timestamp(text: Column) -> Column:
         date_text, F.lit(" "), _two(hour), F.lit(":"), _two(minute), F.lit(":"), _two(second)
     )
     offset_seconds = (
-        F.coalesce(off_h.cast("int"), F.lit(0)) * 3600
-        + F.coalesce(off_m.cast("int"), F.lit(0)) * 60
-        + F.coalesce(off_s.cast("int"), F.lit(0))
+        F.coalesce(off_h.try_cast("int"), F.lit(0)) * 3600
+        + F.coalesce(off_m.try_cast("int"), F.lit(0)) * 60
+        + F.coalesce(off_s.try_cast("int"), F.lit(0))
     )
-    year_ok = F.coalesce(year.cast("int"), wyear_i) >= 1
-    ok = t.rlike(TIMESTAMP_PATTERN) & year_ok & (offset_seconds < 86400)
+    year_ok = F.coalesce(year.try_cast("int"), wyear_i) >= 1
+    ok = matches & year_ok & (offset_seconds < 86400)
     return F.when(ok, stamp.try_cast("timestamp_ntz"))

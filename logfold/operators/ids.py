@@ -1,11 +1,10 @@
 """Surrogate ids and load times for rows entering staging.
 
 Ids continue the staging table's ids and increase in (request, position)
-order. They are computed without a global sort or a single-task window:
-each request gets a block of ``stride`` ids, where ``stride`` exceeds the
-largest position in the load, and a row's id is its block start plus its
-array position. Ids therefore have gaps (skipped elements, sparse request
-ids), which the table allows, and need only one small aggregate on the driver.
+order. They are computed without a global sort of the rows: each request gets a
+block of ids, as many as its largest position needs, and a row's id is its block's
+start plus its array position. Only the requests, one small row each, are sorted.
+Ids have gaps where elements were skipped, which the table allows.
 
 For rows with no natural order (stream messages), :func:`dense_ids` assigns
 consecutive ids from per-partition counts, as ``zipWithIndex`` does.
@@ -15,34 +14,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-_LONG_MAX = 2**63 - 1
+from logfold.operators.joins import join_small
 
 
 def stamp_rows(records: DataFrame, max_id: int, now: dt.datetime,
                order_col: str = "request_id", position_col: str = "position") -> DataFrame:
     """Add ``id`` (above ``max_id``, increasing in (order_col, position) order),
     ``ingestion_time`` (= ``now``) and ``log_date`` to staging records."""
-    bounds = records.agg(
-        F.min(order_col), F.max(order_col), F.max(position_col)
-    ).first()
-    lo, hi, max_pos = bounds[0], bounds[1], bounds[2]
-    if lo is None:
-        lo, hi, max_pos = 0, 0, 0
-    stride = int(max_pos) + 1
-    base = int(max_id) + 1
-    if base + (int(hi) - int(lo) + 1) * stride > _LONG_MAX:
-        raise OverflowError("id range of this load exceeds 64 bits; load fewer requests at once")
-    ids = (
-        F.lit(base)
-        + (F.col(order_col) - F.lit(int(lo))) * F.lit(stride)
-        + F.col(position_col)
-    ).cast("bigint")
+    earlier = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = records.groupBy(order_col).agg((F.max(position_col) + 1).alias("_size")).select(
+        order_col, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start")).checkpoint()
+    records = join_small(records, blocks, order_col)
+    ids = (F.lit(int(max_id) + 1) + F.col("_start") + F.col(position_col)).cast("bigint")
     return (
         records.withColumn("id", ids)
         .withColumn("ingestion_time", F.lit(now).cast("timestamp_ntz"))
         .withColumn("log_date", F.col("timestamp").cast("date"))
+        .drop("_start")
     )
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -31,7 +32,7 @@ from logfold.operators.ids import stamp_rows
 from logfold.operators.joins import join_small
 from logfold.schemas import STAGING_COLUMNS
 from logfold.sources.json_scan import scan_arrays
-from logfold.sources.warehouse import Warehouse
+from logfold.sources.warehouse import Warehouse, new_load_id
 
 ON_VIOLATION = ("reject_file", "skip_row")
 
@@ -227,10 +228,18 @@ class IngestResult:
     quarantine: DataFrame
     rows_loaded: int
 
+    def plus(self, later: IngestResult) -> IngestResult:
+        """Both loads' rows, under the later one's id."""
+        return IngestResult(later.load_id, self.loaded.unionByName(later.loaded),
+                            self.report.unionByName(later.report),
+                            self.quarantine.unionByName(later.quarantine),
+                            self.rows_loaded + later.rows_loaded)
 
-def _load_id(pending: DataFrame) -> str:
-    row = pending.agg(F.min("request_id"), F.max("request_id"), F.count(F.lit(1))).first()
-    return f"ingest-{row[0]}-{row[1]}-{row[2]}"
+
+def open_claims(warehouse: Warehouse) -> DataFrame:
+    """Requests of loads that were stopped: request_id, path, load_id."""
+    finished = warehouse.table("finished_loads").select("load_id")
+    return warehouse.table("load_claims").join(finished, "load_id", "left_anti")
 
 
 def ingest_logs(warehouse: Warehouse, requests: DataFrame, files: DataFrame,
@@ -238,19 +247,37 @@ def ingest_logs(warehouse: Warehouse, requests: DataFrame, files: DataFrame,
                 fail_if_empty: bool = True) -> IngestResult:
     """Load the requested files into staging and record the per-request report.
 
-    Requests already in the report are skipped, so a rerun after a stop
-    loads each request once; a rerun of an interrupted load reuses its load id
-    and replaces whatever the interrupted attempt wrote. Raises when no row
-    was loaded (after writing the report).
+    A load first claims its requests, and readers see its rows once it has finished.
+    After a stop, the next call finishes the stopped load under its own id, with
+    the requests it had claimed, and loads the remaining ones as a new load, so each
+    is loaded once. Without a stop, a repeated call loads everything again. Raises when
+    no row was loaded (after writing the report).
     """
     if on_violation not in ON_VIOLATION:
         raise ValueError(f"on_violation must be one of {ON_VIOLATION}")
-    done = warehouse.table("ingest_report").select("request_id")
-    pending = join_small(requests.select("request_id", "path"), done, "request_id", "left_anti")
-    # Checkpointed, not cached: the report table it was read from changes below.
+    # Checkpointed, not cached: the tables it was read from change below.
+    claimed = open_claims(warehouse).checkpoint()
+    results = []
+    for row in claimed.select("load_id").distinct().collect():
+        stopped = claimed.where(F.col("load_id") == row[0]).select("request_id", "path")
+        results.append(_load(warehouse, stopped, files, now, on_violation, row[0]))
+    pending = requests.select("request_id", "path")
+    if results:
+        pending = join_small(pending, claimed.select("request_id"), "request_id", "left_anti")
     pending = pending.checkpoint()
-    load_id = _load_id(pending)
-
+    if not results or not pending.isEmpty():
+        load_id = new_load_id("ingest")
+        warehouse.append_table("load_claims", pending, load_id)
+        results.append(_load(warehouse, pending, files, now, on_violation, load_id))
+    result = functools.reduce(IngestResult.plus, results)
+    if fail_if_empty and result.rows_loaded == 0:
+        raise RuntimeError(f"load {result.load_id} loaded no rows")
+    return result
+
+
+def _load(warehouse: Warehouse, pending: DataFrame, files: DataFrame, now: dt.datetime,
+          on_violation: str, load_id: str) -> IngestResult:
+    """Load the claimed requests; doing it again replaces what a stopped attempt wrote."""
     resolved = resolve_requests(pending, files).persist()
     scanned = classify_scan(scan_requests(resolved, files)).checkpoint()
     classified = scanned.where(F.col("position").isNotNull())
@@ -265,13 +292,12 @@ def ingest_logs(warehouse: Warehouse, requests: DataFrame, files: DataFrame,
         "request_id", "position", *projected_fields(F.col("fields"), F.col("log_time"))
     )
     loaded = stamp_rows(records, warehouse.max_staging_id(), now)
-    warehouse.append_staging(loaded, load_id)
+    warehouse.append_staging(loaded, load_id, finish=False)
     rejects = quarantine(classified, "request_id", on_violation).select(
         "request_id", "file_id", "position", "reason", "element"
     )
     warehouse.append_table("quarantine", rejects, load_id)
     warehouse.append_table("ingest_report", report, load_id)
-    if fail_if_empty and rows_loaded == 0:
-        raise RuntimeError(f"load {load_id} loaded no rows")
+    warehouse.finish_load(load_id)
     cols = ["request_id", "position"] + STAGING_COLUMNS
     return IngestResult(load_id, loaded.select(*cols), report, rejects, rows_loaded)

@@ -13,6 +13,7 @@ gives the same table as a full refresh.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, functions as F
@@ -21,7 +22,7 @@ from logfold.operators.joins import join_small
 from logfold.operators.rollups import daily_error_counts, endpoint_latency, service_health
 from logfold.operators.upsert import upsert
 from logfold.schemas import ROLLUP_KEYS
-from logfold.sources.warehouse import ROLLUP_TABLES, Warehouse
+from logfold.sources.warehouse import ROLLUP_TABLES, Warehouse, new_load_id
 
 
 def errors_from_health(health: DataFrame) -> DataFrame:
@@ -37,17 +38,22 @@ def refresh_rollups(warehouse: Warehouse, now: dt.datetime) -> DataFrame:
     failed, the error is raised afterwards. Returns ``(rollup, rows_written)``
     where rows_written counts the fresh aggregate.
     """
+    loads = new_loads(warehouse)
     staging = warehouse.staging()
-    health = service_health(staging).checkpoint()
+
+    @functools.cache
+    def health() -> DataFrame:
+        return service_health(staging).checkpoint()
+
     fresh = {
-        "daily_error_counts": errors_from_health(health),
-        "endpoint_latency": endpoint_latency(staging, now),
+        "daily_error_counts": lambda: errors_from_health(health()),
+        "endpoint_latency": lambda: endpoint_latency(staging, now),
         "service_health": health,
     }
     written, failures = [], []
     for name in ROLLUP_TABLES:
         try:
-            rows = fresh[name].checkpoint()
+            rows = fresh[name]().checkpoint()
             warehouse.write_rollup(name, upsert(warehouse.rollup(name), rows, ROLLUP_KEYS[name]))
             written.append((name, rows.count()))
         except Exception as exc:
@@ -55,10 +61,38 @@ def refresh_rollups(warehouse: Warehouse, now: dt.datetime) -> DataFrame:
     if failures:
         names = ", ".join(n for n, _ in failures)
         raise RuntimeError(f"refresh failed for {names}") from failures[0][1]
+    mark_summarized(warehouse, loads)
     spark = warehouse.spark
     return spark.createDataFrame(written, "rollup string, rows_written bigint")
 
 
+def new_loads(warehouse: Warehouse) -> list[str]:
+    """The finished loads (one small row each) that the rollups don't include yet."""
+    known = warehouse.table("summarized_loads").select(F.col("summarized").alias("load_id"))
+    loads = warehouse.table("finished_loads").select("load_id").join(known, "load_id", "left_anti")
+    return [r[0] for r in loads.collect()]
+
+
+def mark_summarized(warehouse: Warehouse, loads: list[str]) -> None:
+    if loads:
+        rows = warehouse.spark.createDataFrame([(x,) for x in loads], "summarized string")
+        warehouse.append_table("summarized_loads", rows, new_load_id("summary"))
+
+
+def refresh_new_loads(warehouse: Warehouse, now: dt.datetime) -> None:
+    """Bring all rollups up to date with the loads they don't include yet.
+
+    Every key that those loads touch gets its full values over all of staging, so
+    loads may come from streams and batches in any order, and doing it again after
+    a stop changes nothing."""
+    loads = new_loads(warehouse)
+    if loads:
+        rows = warehouse.staging_with_load_id().where(F.col("load_id").isin(loads))
+        refresh_day_rollups_for(warehouse, rows)
+        refresh_latency_for(warehouse, rows, now)
+        mark_summarized(warehouse, loads)
+
+
 def refresh_rollup(warehouse: Warehouse, name: str, now: dt.datetime) -> int:
     """Recompute one rollup from all of staging and merge it into its table.
 
@@ -74,6 +108,13 @@ def refresh_rollup(warehouse: Warehouse, name: str, now: dt.datetime) -> int:
     return fresh.count()
 
 
+def on_days(staging: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Rows of the given days. The range of times also prunes a table without day folders."""
+    end = max(days) + dt.timedelta(days=1)
+    return staging.where(F.col("log_date").isin(days)).where(
+        (F.col("timestamp") >= F.lit(min(days))) & (F.col("timestamp") < F.lit(end)))
+
+
 def touched_error_keys(new_rows: DataFrame) -> DataFrame:
     return new_rows.where(F.col("level") == "ERROR").select("log_date", "service").distinct()
 
@@ -89,7 +130,7 @@ def refresh_errors_incrementally(warehouse: Warehouse, new_rows: DataFrame) -> D
     days = [r[0] for r in touched.select("log_date").distinct().collect()]
     if not days:
         return warehouse.rollup("daily_error_counts")
-    staging = warehouse.staging().where(F.col("log_date").isin(days))
+    staging = on_days(warehouse.staging(), days)
     staging = join_small(staging, touched, ["log_date", "service"], "left_semi")
     fresh = daily_error_counts(staging).checkpoint()
     merged = upsert(warehouse.rollup("daily_error_counts"), fresh, ROLLUP_KEYS["daily_error_counts"])
@@ -103,7 +144,7 @@ def refresh_day_rollups_for(warehouse: Warehouse, new_rows: DataFrame) -> None:
     days = [r[0] for r in keys.select("log_date").distinct().collect()]
     if not days:
         return
-    staging = warehouse.staging().where(F.col("log_date").isin(days))
+    staging = on_days(warehouse.staging(), days)
     staging = join_small(staging, keys, ["log_date", "service"], "left_semi")
     health = service_health(staging).checkpoint()
     errors = errors_from_health(health)

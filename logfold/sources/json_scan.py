@@ -43,6 +43,69 @@ def new_scanner():
     """The standard library's strict JSON value scanner (C-accelerated)."""
     return json.JSONDecoder().scan_once
 
+
+class LongNumber(float):
+    """An integer with more digits than Python converts; it keeps its text."""
+
+    def __new__(cls, text: str):
+        number = super().__new__(cls, "-inf" if text[0] == "-" else "inf")
+        number.text = text
+        return number
+
+
+def _integer(text: str):
+    return int(text) if len(text) < 4000 else LongNumber(text)
+
+
+def scan_any(text: str, i: int):
+    """As a scanner of :func:`new_scanner`, for values nested to any depth and integers
+    of any length: a loop with a list of the open containers instead of recursion."""
+    scalar = json.JSONDecoder(parse_int=_integer).scan_once
+    containers: list[list] = []  # each with the key that its next value belongs to
+
+    def skip(at: int) -> int:
+        return _WHITESPACE.match(text, at).end()
+
+    def read_key(at: int) -> int:
+        if text[at:at + 1] != '"':
+            raise StopIteration(at)
+        containers[-1][1], at = json.decoder.scanstring(text, at + 1, True)
+        at = skip(at)
+        if text[at:at + 1] != ":":
+            raise StopIteration(at)
+        return skip(at + 1)
+
+    while True:
+        if text[i:i + 1] in ("{", "["):
+            value = {} if text[i] == "{" else []
+            i = skip(i + 1)
+            if text[i:i + 1] != ("}" if isinstance(value, dict) else "]"):
+                containers.append([value, None])
+                if isinstance(value, dict):
+                    i = read_key(i)
+                continue
+            i += 1
+        else:
+            value, i = scalar(text, i)
+        while containers:
+            container, key = containers[-1]
+            if isinstance(container, dict):
+                container[key] = value
+            else:
+                container.append(value)
+            i = skip(i)
+            if text[i:i + 1] == ",":
+                i = skip(i + 1)
+                if isinstance(container, dict):
+                    i = read_key(i)
+                break
+            if text[i:i + 1] != ("}" if isinstance(container, dict) else "]"):
+                raise StopIteration(i)
+            value, i = containers.pop()[0], i + 1
+        else:
+            return value, i
+
+
 # One log field as the tokenizer saw it: its JSON kind and, for strings and
 # numbers, its text (decoded string, or the number's decimal form).
 FIELD_TYPE = T.StructType([
@@ -78,7 +141,7 @@ def _field(value) -> dict:
     if kind == "string":
         text = _LONE_SURROGATE.sub("\ufffd", value)
     elif kind == "number":
-        text = str(value) if isinstance(value, int) else repr(value)
+        text = value.text if isinstance(value, LongNumber) else repr(value)
     else:
         text = None
     return {"kind": kind, "text": text}
@@ -123,8 +186,10 @@ def split_array(text: str | None, scanner=None) -> list[tuple[object, str]] | No
                     return None
                 end = k + 1
                 break
-    except (StopIteration, ValueError, RecursionError):
+    except (StopIteration, json.JSONDecodeError):
         return None
+    except (ValueError, RecursionError):
+        return split_array(text, scan_any)
     if _WHITESPACE.match(text, end).end() != n:
         return None
     return out
@@ -138,8 +203,10 @@ def parse_value(text: str | None, scanner=None) -> tuple[bool, object]:
     i = _WHITESPACE.match(text, 0).end()
     try:
         value, j = scan(text, i)
-    except (StopIteration, ValueError, RecursionError):
+    except (StopIteration, json.JSONDecodeError):
         return False, None
+    except (ValueError, RecursionError):
+        return parse_value(text, scan_any)
     if _WHITESPACE.match(text, j).end() != len(text):
         return False, None
     return True, value

@@ -10,8 +10,7 @@ storage (HDFS, an object store) so any executor can read and write it.
   attempt wrote: appends are idempotent per load, never per row, so loading
   the same rows under a new load id still doubles them. Filters on
   ``log_date`` prune partitions.
-* Each rollup (and each running-total state table of the stream consumer)
-  is a sequence of versions, ``<rollup>/version=<n>``. A refresh
+* Each rollup is a sequence of versions, ``<rollup>/version=<n>``. A refresh
   writes version ``n + 1`` in one job and readers take the highest version,
   so a reader sees the old or the new table, never a mix, and an interrupted
   refresh leaves the last complete version in place.
@@ -19,6 +18,10 @@ storage (HDFS, an object store) so any executor can read and write it.
   tables ``stream_loaded`` and ``landing_loaded`` (which staged id came from
   which message or file element) are append-only tables partitioned by
   ``load_id``.
+* ``finished_loads`` names the loads whose rows readers of staging see. A load is
+  added to it last, so a load that was stopped shows nothing. ``load_claims``
+  holds the requests that a batch load took on before it wrote anything, and
+  ``summarized_loads`` the loads that the rollups include.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logfold import schemas
@@ -54,16 +58,9 @@ STAGING_BASE_DDL = "path string, load_id string"
 STAGING_SOURCE_DDL = ", ".join(schemas.STAGING_DDL.split(", ")[:-1])
 ADOPTED_LOAD = "adopted"
 ROLLUP_TABLES = ("daily_error_counts", "endpoint_latency", "service_health")
-# Running totals kept by the stream consumer; ``through_load`` names the last
-# load whose rows they include.
-STATE_DDL = {
-    "health_state": (
-        "service string, log_date date, total_requests bigint, error_count bigint, "
-        "success_count bigint, latency_sum bigint, latency_n bigint, through_load string"
-    ),
-    "latency_state": "endpoint string, latency_sum bigint, latency_n bigint, through_load string",
-}
-VERSIONED_DDL = {**schemas.ROLLUP_DDL, **STATE_DDL}
+LOAD_CLAIMS_DDL = "request_id bigint, path string, load_id string"
+FINISHED_LOADS_DDL = "finished_at timestamp_ntz, load_id string"
+SUMMARIZED_LOADS_DDL = "summarized string, load_id string"
 # Append-only tables partitioned by load_id, with their schemas.
 LOAD_TABLES = {
     "ingest_report": REPORT_DDL,
@@ -74,6 +71,9 @@ LOAD_TABLES = {
     "landing_report": LANDING_REPORT_DDL,
     "staging_loads": STAGING_LOADS_DDL,
     "staging_base": STAGING_BASE_DDL,
+    "load_claims": LOAD_CLAIMS_DDL,
+    "finished_loads": FINISHED_LOADS_DDL,
+    "summarized_loads": SUMMARIZED_LOADS_DDL,
 }
 
 
@@ -87,8 +87,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Latest version per versioned table, learned once and then kept up to
-        # date by this writer (a warehouse has one writer at a time).
+        # The version of each versioned table as this writer last read it; a write
+        # fails when another writer has added one since.
         self._versions: dict[str, int | None] = {}
 
     def path(self, name: str) -> str:
@@ -100,7 +100,9 @@ class Warehouse:
         try:
             self.spark.read.schema("_probe int").parquet(self.path(name))
             return True
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def create_tables(self) -> None:
@@ -111,7 +113,7 @@ class Warehouse:
         empty = {"staging_logs": (STAGING_STORED_DDL, ["log_date", "load_id"])}
         for name, ddl in LOAD_TABLES.items():
             empty[name] = (ddl, ["load_id"])
-        for name, ddl in VERSIONED_DDL.items():
+        for name, ddl in schemas.ROLLUP_DDL.items():
             empty[name] = (ddl + ", version int", ["version"])
         for name, (ddl, parts) in empty.items():
             if not self._exists(name):
@@ -146,6 +148,7 @@ class Warehouse:
         self.append_table("staging_base", self.spark.createDataFrame([(path,)], "path string"),
                           ADOPTED_LOAD)
         self._base = path
+        self.finish_load(ADOPTED_LOAD)
 
     def adopted_path(self) -> str | None:
         if not hasattr(self, "_base"):
@@ -155,6 +158,8 @@ class Warehouse:
 
     def staging_with_load_id(self) -> DataFrame:
         own = self._read("staging_logs", STAGING_STORED_DDL)
+        finished = self.table("finished_loads").select("load_id")
+        own = own.join(F.broadcast(finished), "load_id", "left_semi").select(*own.columns)
         path = self.adopted_path()
         if path is None:
             return own
@@ -167,9 +172,18 @@ class Warehouse:
         """Every staged row, with the declared staging columns."""
         return self.staging_with_load_id().select(*schemas.STAGING_COLUMNS)
 
-    def append_staging(self, rows: DataFrame, load_id: str) -> None:
+    def finish_load(self, load_id: str) -> None:
+        """Let readers of staging see the load's rows."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.append_table("finished_loads", self.spark.createDataFrame(
+            [(now,)], "finished_at timestamp_ntz"), load_id)
+
+    def append_staging(self, rows: DataFrame, load_id: str, finish: bool = True) -> None:
         """Append rows to staging under ``load_id``; rerunning a load replaces its rows.
 
+        A load that writes other tables too passes ``finish=False`` and calls
+        :meth:`finish_load` at its end.
+
         The load's row count and largest id are recorded in ``staging_loads``
         before the rows are written, so the next load can continue the ids
         without scanning staging; a load that fails after recording leaves
@@ -182,8 +196,11 @@ class Warehouse:
             [(int(count), None if max_id is None else int(max_id), now)],
             "rows bigint, max_id bigint, written_at timestamp_ntz")
         self.append_table("staging_loads", record, load_id)
-        out = _spread_for_write(out, ["log_date", "id"])
+        # By day and id, so a task writes few days and a large day is shared among tasks.
+        out = out.repartitionByRange("log_date", "id")
         _write_partitions(out, self.path("staging_logs"), ["log_date", "load_id"])
+        if finish:
+            self.finish_load(load_id)
 
     def max_staging_id(self) -> int:
         """The largest id in staging, or 0 when it is empty.
@@ -200,27 +217,30 @@ class Warehouse:
     # -- rollups ------------------------------------------------------------
 
     def _rollup_versions(self, name: str) -> DataFrame:
-        return self._read(name, VERSIONED_DDL[name] + ", version int")
+        return self._read(name, schemas.ROLLUP_DDL[name] + ", version int")
 
     def rollup_version(self, name: str) -> int | None:
-        if name not in self._versions:
-            row = self._rollup_versions(name).agg(F.max("version")).first()
-            self._versions[name] = None if row is None or row[0] is None else int(row[0])
-        return self._versions[name]
+        """The latest version there is now, whoever wrote it."""
+        return self._rollup_versions(name).agg(F.max("version")).first()[0]
 
     def rollup(self, name: str) -> DataFrame:
-        """The latest complete version of a rollup (or of a state table)."""
-        version = self.rollup_version(name)
+        """The latest complete version of a rollup."""
+        version = self._versions[name] = self.rollup_version(name)
         df = self._rollup_versions(name)
         if version is None:
             return df.where(F.lit(False)).drop("version")
         return df.where(F.col("version") == version).drop("version")
 
     def write_rollup(self, name: str, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version of a rollup and return that version."""
+        """Write ``rows`` as the next version of a rollup and return that version.
+
+        Fails when another writer has replaced the version that this one last read."""
         current = self.rollup_version(name)
+        if name in self._versions and self._versions[name] != current:
+            raise RuntimeError(f"{name} was changed by another writer: expected version "
+                               f"{self._versions.pop(name)}, found {current}; read it again")
         version = 0 if current is None else current + 1
-        cols = schemas.columns_of(VERSIONED_DDL[name])
+        cols = schemas.columns_of(schemas.ROLLUP_DDL[name])
         out = rows.select(*cols).withColumn("version", F.lit(version))
         _write_partitions(out, self.path(name), ["version"])
         self._versions[name] = version
@@ -237,16 +257,6 @@ class Warehouse:
         return self._read(name, LOAD_TABLES[name])
 
 
-def _spread_for_write(df: DataFrame, order: list[str]) -> DataFrame:
-    """Range-partition small inputs over the cluster's cores before a partitioned
-    write, so the write runs in parallel and each task writes a contiguous range
-    of days. Inputs that already have many partitions are written as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartitionByRange(cores, *order)
-    return df
-
-
 def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` replacing only the partitions it holds (idempotent per partition)."""
     (df.write.mode("overwrite")

@@ -26,6 +26,7 @@ from logfold.operators.joins import join_small
 from logfold.plans import ingest as ing
 from logfold.schemas import STAGING_COLUMNS
 from logfold.sources.warehouse import Warehouse
+from logfold.streaming.progress import batch_load_id
 
 
 def unseen_deliveries(warehouse: Warehouse, files: DataFrame, load_id: str) -> DataFrame:
@@ -43,13 +44,14 @@ def unseen_deliveries(warehouse: Warehouse, files: DataFrame, load_id: str) -> D
 class LandingBatchWriter:
     """The ``foreachBatch`` sink for delivered files."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, checkpoint: str):
         self.warehouse = warehouse
         self.name = name
+        self.checkpoint = checkpoint
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.warehouse
-        load_id = f"{self.name}-{batch_id:08d}"
+        load_id = batch_load_id(wh, self.name, self.checkpoint, batch_id)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         files = unseen_deliveries(wh, batch.select("file_id", "path", "body"), load_id).checkpoint()
         scan = ing.classify_scan(ing.scan_files(files.select("file_id", "body"))).checkpoint()
@@ -58,7 +60,7 @@ class LandingBatchWriter:
             "file_id", "position", *projected_fields(F.col("fields"), F.col("log_time"))
         )
         stamped = stamp_rows(records, wh.max_staging_id(), now, order_col="file_id").checkpoint()
-        wh.append_staging(stamped.select(*STAGING_COLUMNS), load_id)
+        wh.append_staging(stamped.select(*STAGING_COLUMNS), load_id, finish=False)
         wh.append_table("landing_loaded", stamped.select("file_id", "position", "id"), load_id)
         summaries = ing.file_summaries(scan)
         checked = (
@@ -75,12 +77,13 @@ class LandingBatchWriter:
             ing.per_file_counts(classified, "file_id").withColumnRenamed("file_id", "request_id"),
         ).withColumnRenamed("request_id", "file_id")
         wh.append_table("landing_report", report, load_id)
+        wh.finish_load(load_id)
 
 
 def start_landing_watch(deliveries: DataFrame, warehouse: Warehouse, checkpoint: str,
                         name: str = "landing", available_now: bool = True) -> StreamingQuery:
     """Start loading a stream of delivered files into the warehouse."""
-    writer = deliveries.writeStream.foreachBatch(LandingBatchWriter(warehouse, name))
+    writer = deliveries.writeStream.foreachBatch(LandingBatchWriter(warehouse, name, checkpoint))
     writer = writer.option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)

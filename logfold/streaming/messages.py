@@ -35,7 +35,8 @@ from logfold.functions.records import (
 )
 from logfold.operators.ids import dense_ids
 from logfold.operators.joins import join_small
-from logfold.streaming.rollup_state import apply_batch, ensure_state
+from logfold.streaming.progress import batch_load_id
+from logfold.plans.refresh import refresh_new_loads
 from logfold.schemas import STAGING_COLUMNS
 from logfold.sources.json_scan import scan_values
 from logfold.sources.warehouse import Warehouse
@@ -103,14 +104,15 @@ def unseen_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) ->
 class StreamBatchWriter:
     """The ``foreachBatch`` sink: append, set aside rejects, update rollups."""
 
-    def __init__(self, warehouse: Warehouse, name: str, rollups: bool = True):
+    def __init__(self, warehouse: Warehouse, name: str, checkpoint: str, rollups: bool = True):
         self.warehouse = warehouse
         self.name = name
+        self.checkpoint = checkpoint
         self.rollups = rollups
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.warehouse
-        load_id = f"{self.name}-{batch_id:08d}"
+        load_id = batch_load_id(wh, self.name, self.checkpoint, batch_id)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         batch = batch.dropDuplicates(["shard", "seq"]).checkpoint()
         batch = unseen_messages(wh, batch, load_id).checkpoint()
@@ -119,16 +121,15 @@ class StreamBatchWriter:
         stamped = dense_ids(accepted, wh.max_staging_id()).withColumn(
             "ingestion_time", F.lit(now).cast("timestamp_ntz")
         )
-        if self.rollups:
-            ensure_state(wh)
-        wh.append_staging(stamped.select(*STAGING_COLUMNS), load_id)
+        wh.append_staging(stamped.select(*STAGING_COLUMNS), load_id, finish=False)
         wh.append_table("stream_loaded", stamped.select("shard", "seq", "id"), load_id)
         rejects = validated.where(F.col("status") != "accepted").join(
             batch.select("shard", "seq", "payload"), ["shard", "seq"]
         ).select("shard", "seq", "status", "payload")
         wh.append_table("stream_rejects", rejects, load_id)
+        wh.finish_load(load_id)
         if self.rollups:
-            apply_batch(wh, stamped, load_id, now)
+            refresh_new_loads(wh, now)
 
 
 def start_stream_ingest(messages: DataFrame, warehouse: Warehouse, checkpoint: str,
@@ -140,7 +141,7 @@ def start_stream_ingest(messages: DataFrame, warehouse: Warehouse, checkpoint: s
     restart resumes where the last completed batch ended. With
     ``available_now`` the query processes what is available and stops.
     """
-    writer = messages.writeStream.foreachBatch(StreamBatchWriter(warehouse, name, rollups))
+    writer = messages.writeStream.foreachBatch(StreamBatchWriter(warehouse, name, checkpoint, rollups))
     writer = writer.option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -120,15 +120,45 @@ def test_ids_continue_staging_and_increase_in_request_then_array_order(spark, sc
     assert wh.staging().count() == 7
 
 
-def test_rerun_skips_reported_requests_and_repeated_paths_load_twice(spark, scratch):
+def test_repeated_load_doubles_every_count(spark, scratch):
     wh = Warehouse(spark, scratch)
     reqs = [(1, "landing/f1.json"), (2, "landing/f1.json")]
-    result = _load(spark, wh, [_file([VALID] * 2)], requests=reqs)
-    assert result.rows_loaded == 4
-    again = _load(spark, wh, [_file([VALID] * 2)], requests=reqs)
-    assert again.rows_loaded == 0
-    assert wh.staging().count() == 4
-    assert wh.table("ingest_report").count() == 2
+    assert _load(spark, wh, [_file([VALID] * 2)], requests=reqs).rows_loaded == 4
+    assert _load(spark, wh, [_file([VALID] * 2)], requests=reqs).rows_loaded == 4
+    assert wh.staging().count() == 8 and wh.staging().select("id").distinct().count() == 8
+
+
+@pytest.mark.parametrize("stop_at", ["load_claims", "staging_loads", "quarantine", "ingest_report"])
+def test_stopped_load_shows_nothing_and_is_finished_once(spark, scratch, monkeypatch, stop_at):
+    wh = Warehouse(spark, scratch)
+    write = Warehouse.append_table
+
+    def stop(self, name, rows, load_id):
+        write(self, name, rows, load_id)
+        if name == stop_at:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(Warehouse, "append_table", stop)
+    reqs = [(1, "landing/f1.json"), (2, "landing/f1.json")]
+    with pytest.raises(KeyboardInterrupt):
+        _load(spark, wh, [_file([VALID] * 2)], requests=reqs)
+    monkeypatch.undo()
+    assert wh.staging().count() == 0
+    result = _load(spark, wh, [_file([VALID] * 2)], requests=reqs + [(3, "landing/f1.json")])
+    assert result.rows_loaded == 6 and wh.staging().count() == 6
+
+
+def test_odd_values_neither_end_a_load_nor_drop_a_file(spark, scratch):
+    """Made up: values that break a number parser, a recursive reader or a time pattern."""
+    wh = Warehouse(spark, scratch)
+    body = json.dumps([VALID, dict(VALID, timestamp="2024-03-01T10:00:00\n"),
+                       dict(VALID, timestamp="|" * 30_000), dict(VALID, extra="LONG"), dict(VALID, extra="DEEP")])
+    body = body.replace('"LONG"', "9" * 5_000).replace('"DEEP"', "[" * 20_000 + "]" * 20_000)
+    files = spark.createDataFrame([(1, "p", body, NOW)],
+                                  "file_id bigint, path string, body string, received_at timestamp_ntz")
+    req = spark.createDataFrame([(1, "p", NOW), (10**15, "p", NOW)],
+                                "request_id bigint, path string, requested_at timestamp_ntz")
+    assert ing.ingest_logs(wh, req, files, NOW).rows_loaded == 6
 
 
 def test_empty_load_fails_the_run(spark, scratch):
