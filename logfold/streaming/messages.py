@@ -15,12 +15,11 @@ those columns can be consumed.
   arriving days after its own timestamp lands on its own day.
 * Every message is judged alone; rejected ones go to ``stream_rejects`` with
   their status.
-* Each micro-batch is written under its own load id ``<query>-<batch>``,
-  so a batch re-run after a failure replaces its own output, and the
-  checkpoint makes a restart neither lose nor repeat a message.
-* After each batch the rollups are updated for the keys the batch touched
-  from running totals (:mod:`logfold.streaming.rollup_state`): full counts
-  and means over all rows, never batch partials, without rescanning staging.
+* Each micro-batch is written under a load id of its own, so a batch re-run after a
+  failure replaces its own output, and the checkpoint makes a restart neither lose
+  nor repeat a message.
+* After each batch the rollup keys that new loads touch get their full values over
+  all of staging (:func:`logfold.plans.refresh.refresh_new_loads`).
 """
 
 from __future__ import annotations
