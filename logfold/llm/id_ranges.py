@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-RANGE_BYTES = 32 * 2**20
+RANGE_BYTES = 16 * 2**20
 NO_ID = -(2**63)
 
 

@@ -3,8 +3,8 @@
 Documents are encoded in ascending order of doc_id and written to files of a bounded size.
 A file holds, as little-endian arrays:
 
-    header       8 unsigned 64-bit: magic, documents, keys, ids, levels, words, 0, 0
-    ids          unsigned 32-bit, all documents one after another
+    header       8 unsigned 64-bit: magic, documents, keys, ids, levels, words, bytes an id, 0
+    ids          unsigned, of 2 bytes if all of them fit and else 4, all documents one after another
     (padding to a multiple of 8 bytes)
     ends         unsigned 64-bit, where each document's ids end
     sizes        unsigned 64-bit, bits in each level of the hash index
@@ -87,9 +87,11 @@ def write_file(path: str, keys: np.ndarray, texts_ids: list[bytes]) -> None:
     place = index.find(distinct.view(np.uint64))
     table = np.zeros((3, len(distinct)), "<u4")
     table[:, place] = [first, rows, hashed(distinct.view(np.uint64), 1000) >> np.uint64(32)]
-    payload = b"".join(texts_ids)
+    ids = np.frombuffer(b"".join(texts_ids), "<u4")
+    width = 2 if ids.max(initial=0) < 2**16 else 4
+    payload = ids.astype(f"<u{width}").tobytes()
     ends = np.cumsum([len(x) // 4 for x in texts_ids]).astype("<u8")
-    header = [MAGIC, len(keys), len(distinct), len(payload) // 4, len(index.sizes), len(index.bits), 0, 0]
+    header = [MAGIC, len(keys), len(distinct), len(ids), len(index.sizes), len(index.bits), width, 0]
     system, name = fs.FileSystem.from_uri(path)
     with system.open_output_stream(name) as out:
         for part in (np.array(header, "<u8"), payload, b"\0" * (-len(payload) % 8), ends,
@@ -106,8 +108,8 @@ class TokenFile:
         head = np.frombuffer(self.file.read_at(64, 0), "<u8").astype(np.int64)
         if head[0] != MAGIC:
             raise ValueError(f"{path} is no token file")
-        _, docs, keys, self.n_ids, levels, words = (int(x) for x in head[:6])
-        start = 64 + -(-self.n_ids * 4 // 8) * 8
+        _, docs, keys, self.n_ids, levels, words, self.width = (int(x) for x in head[:7])
+        start = 64 + -(-self.n_ids * self.width // 8) * 8
         parts = np.cumsum([0, docs, levels, words, words])
         numbers = np.frombuffer(self.file.read_at(int(parts[-1]) * 8, start), "<u8")
         self.ends, sizes, bits, ranks = (numbers[a:b] for a, b in zip(parts, parts[1:]))
@@ -124,9 +126,10 @@ class TokenFile:
         return first, np.where(right, rows, 0)
 
     def ids(self, document: int) -> tuple[int, bytes]:
-        """Where a document's ids start in the file, and the ids."""
+        """Where a document's ids start in the file, and the ids in 4 bytes each."""
         start = int(self.ends[document - 1]) if document else 0
-        return start, self.file.read_at((int(self.ends[document]) - start) * 4, 64 + start * 4)
+        stored = self.file.read_at((int(self.ends[document]) - start) * self.width, 64 + start * self.width)
+        return start, np.frombuffer(stored, f"<u{self.width}").astype("<u4").tobytes()
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ WIDE_GAP = re.compile(r" \s|\s ")
 #: The pieces into which byte-level BPE cuts a text; merges never cross them.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 
 def byte_letters() -> dict[int, int]:
