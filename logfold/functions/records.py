@@ -100,6 +100,11 @@ def _string(field: Column) -> Column:
     return F.when(field.getField("kind") == "string", field.getField("text"))
 
 
+def service_text(fields: Column) -> Column:
+    """The ``service`` value when it is a JSON string, else null."""
+    return _string(_f(fields, "service"))
+
+
 def projected_fields(fields: Column, time: Column) -> list[Column]:
     """The seven typed staging fields of a record that breaks no constraint."""
     return [

@@ -71,10 +71,3 @@ def service_health(staging: DataFrame) -> DataFrame:
         F.count_if(is_success(F.col("level"), F.col("status_code"))).alias("success_count"),
         F.avg("response_time_ms").alias("avg_response_time_ms"),
     )
-
-
-ROLLUPS = {
-    "daily_error_counts": lambda staging, now: daily_error_counts(staging),
-    "endpoint_latency": endpoint_latency,
-    "service_health": lambda staging, now: service_health(staging),
-}

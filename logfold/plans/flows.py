@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, functions as F
 from logfold.operators.rollups import with_log_date
 from logfold.plans.ingest import IngestResult, ingest_logs
 from logfold.plans.refresh import (
-    purge_staging_before, refresh_errors_incrementally, refresh_latency_for,
-    refresh_rollups,
+    purge_staging_before, refresh_errors_incrementally, refresh_rollups,
 )
+from logfold.schemas import RECORD_FIELDS
 from logfold.sources.warehouse import Warehouse, new_load_id
 
 
@@ -24,19 +24,18 @@ def import_tables(warehouse: Warehouse, staging: DataFrame | None = None,
                   errors: DataFrame | None = None, latency: DataFrame | None = None,
                   health: DataFrame | None = None) -> None:
     """Adopt existing tables: staged rows are appended under one import load,
-    and each given rollup becomes that rollup's next version."""
+    and each given rollup is merged into the stored one."""
     if staging is not None:
         warehouse.append_staging(with_log_date(staging), new_load_id("import"))
     for name, df in (("daily_error_counts", errors), ("endpoint_latency", latency),
                      ("service_health", health)):
         if df is not None:
-            warehouse.write_rollup(name, df)
+            warehouse.merge_rollup(name, df)
 
 
 def adopt_tables(warehouse: Warehouse, staging_path: str, errors: DataFrame | None = None,
                  latency: DataFrame | None = None, health: DataFrame | None = None) -> None:
-    """Adopt an existing staging table in place (no copy) and import the given
-    rollups as their next versions."""
+    """Adopt an existing staging table in place (no copy) and import the given rollups."""
     warehouse.adopt_staging(staging_path)
     import_tables(warehouse, errors=errors, latency=latency, health=health)
 
@@ -83,11 +82,22 @@ def ingest_and_update_errors(warehouse: Warehouse, requests: DataFrame, files: D
     return refresh_errors_incrementally(warehouse, result.loaded)
 
 
-def update_latency_after_load(warehouse: Warehouse, new_rows: DataFrame, now: dt.datetime) -> DataFrame:
-    """Update the latency rollup for the endpoints of rows just loaded."""
-    refresh_latency_for(warehouse, new_rows, now)
-    return warehouse.rollup("endpoint_latency")
+def remove_double_loads(warehouse: Warehouse, now: dt.datetime) -> None:
+    """Keep one staged row of each repeated record, then refresh the rollups.
 
+    Records repeat each other when all seven log fields are equal, whenever they were
+    loaded; the row with the lowest id stays. The kept rows are written as a new load
+    that replaces all earlier ones in one step, so a stop loses nothing. Old files are
+    left for the storage's own clean-up.
+    """
+    loads = [r[0] for r in warehouse.live_loads().collect()]
+    rows = warehouse.staging_with_load_id().where(F.col("load_id").isin(loads))
+    kept = rows.groupBy(*RECORD_FIELDS).agg(F.min(F.struct("id", "ingestion_time")).alias("first"))
+    load_id = new_load_id("cleanup")
+    warehouse.append_staging(with_log_date(kept.select("first.*", *RECORD_FIELDS)).checkpoint(),
+                             load_id, finish=False)
+    warehouse.finish_load(load_id, replaces=loads)
+    refresh_rollups(warehouse, now)
 
 
 def quarantine_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:

@@ -8,10 +8,14 @@ answer questions; the jobs that write take a :class:`Warehouse` as well.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logfold.operators import queries, rollups
+from logfold.operators import queries, rollups, trends
+from logfold.operators.audit import out_of_date
+from logfold.operators.joins import join_small
+from logfold.functions.records import service_text
 from logfold.plans import ingest as ing
 from logfold.sources.tables import read_staging, read_table
 
@@ -56,6 +60,31 @@ def health_report_from_staging(spark: SparkSession, folder: str,
     return queries.health_report(health, as_of)
 
 
+def error_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service's stretches of errors without a pause of more than half an hour."""
+    return trends.error_incidents(read_staging(spark, folder))
+
+
+def error_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Error messages per service that differ only in their numbers."""
+    return trends.error_patterns(read_staging(spark, folder))
+
+
+def latency_regressions(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Endpoints' slow requests in the week up to ``as_of`` and in the week before."""
+    return trends.latency_regressions(read_staging(spark, folder), as_of or _utc_now().date())
+
+
+def audit_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of the stored rollups that are missing or no longer match staging."""
+    staging = read_staging(spark, folder)
+    fresh = {"daily_error_counts": (rollups.daily_error_counts(staging), "rollup_errors"),
+             "endpoint_latency": (rollups.endpoint_latency(staging, _utc_now()), "rollup_latency"),
+             "service_health": (rollups.service_health(staging), "rollup_health")}
+    found = [out_of_date(name, rows, read_table(spark, folder, table)) for name, (rows, table) in fresh.items()]
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 # -- questions answered from the stored rollups --------------------------------
 
 
@@ -116,7 +145,7 @@ def check_log_files(spark: SparkSession, folder: str) -> DataFrame:
     files = read_table(spark, folder, "raw_log_files")
     resolved = ing.resolve_requests(requests, files)
     chosen = resolved.where(F.col("file_id").isNotNull()).select("file_id").distinct()
-    bodies = files.select("file_id", "body").join(chosen, "file_id", "left_semi")
+    bodies = join_small(files.select("file_id", "body"), chosen, "file_id", "left_semi")
     summaries = ing.file_summaries(ing.scan_files(bodies))
     return ing.check_files(resolved, summaries, key="file_id")
 
@@ -162,6 +191,18 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return ing.quarantine(el, "file_id").select("file_id", "position", "reason", "element")
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Elements that would not reach staging, counted per reason, service and the day
+    their file was received."""
+    el = ing.classify_elements(ing.scan_files(_files(spark, folder)))
+    narrow = el.select("file_id", service_text(F.col("fields")).alias("service"), "skip_reason", "violation")
+    counts = ing.quarantine(narrow.checkpoint(), "file_id").groupBy("file_id", "reason", "service").count()
+    received = read_table(spark, folder, "raw_log_files").select(
+        "file_id", F.col("received_at").cast("date").alias("day"))
+    return counts.join(received, "file_id").groupBy("reason", "service", "day").agg(
+        F.sum("count").alias("elements"))
+
+
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per load request: the file's final status and found/skipped/rejected/loaded."""
     requests = read_table(spark, folder, "load_requests")
@@ -183,5 +224,5 @@ def validate_stream_records(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every distinct stream message, judged alone, with its time."""
     from logfold.streaming.messages import validate_messages
 
-    messages = read_table(spark, folder, "log_stream").dropDuplicates(["shard", "seq"])
-    return validate_messages(messages).select("shard", "seq", "status", "log_time")
+    judged = validate_messages(read_table(spark, folder, "log_stream"))
+    return judged.select("shard", "seq", "status", "log_time").dropDuplicates(["shard", "seq"])

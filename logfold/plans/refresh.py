@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from logfold.operators.joins import join_small
 from logfold.operators.rollups import daily_error_counts, endpoint_latency, service_health
-from logfold.operators.upsert import upsert
-from logfold.schemas import ROLLUP_KEYS
 from logfold.sources.warehouse import ROLLUP_TABLES, Warehouse, new_load_id
 
 
@@ -54,7 +52,7 @@ def refresh_rollups(warehouse: Warehouse, now: dt.datetime) -> DataFrame:
     for name in ROLLUP_TABLES:
         try:
             rows = fresh[name]().checkpoint()
-            warehouse.write_rollup(name, upsert(warehouse.rollup(name), rows, ROLLUP_KEYS[name]))
+            warehouse.merge_rollup(name, rows)
             written.append((name, rows.count()))
         except Exception as exc:
             failures.append((name, exc))
@@ -104,7 +102,7 @@ def refresh_rollup(warehouse: Warehouse, name: str, now: dt.datetime) -> int:
         "service_health": lambda s: service_health(s),
     }[name]
     fresh = compute(warehouse.staging()).checkpoint()
-    warehouse.write_rollup(name, upsert(warehouse.rollup(name), fresh, ROLLUP_KEYS[name]))
+    warehouse.merge_rollup(name, fresh)
     return fresh.count()
 
 
@@ -133,8 +131,7 @@ def refresh_errors_incrementally(warehouse: Warehouse, new_rows: DataFrame) -> D
     staging = on_days(warehouse.staging(), days)
     staging = join_small(staging, touched, ["log_date", "service"], "left_semi")
     fresh = daily_error_counts(staging).checkpoint()
-    merged = upsert(warehouse.rollup("daily_error_counts"), fresh, ROLLUP_KEYS["daily_error_counts"])
-    warehouse.write_rollup("daily_error_counts", merged)
+    warehouse.merge_rollup("daily_error_counts", fresh)
     return warehouse.rollup("daily_error_counts")
 
 
@@ -149,7 +146,7 @@ def refresh_day_rollups_for(warehouse: Warehouse, new_rows: DataFrame) -> None:
     health = service_health(staging).checkpoint()
     errors = errors_from_health(health)
     for name, fresh in (("daily_error_counts", errors), ("service_health", health)):
-        warehouse.write_rollup(name, upsert(warehouse.rollup(name), fresh, ROLLUP_KEYS[name]))
+        warehouse.merge_rollup(name, fresh)
 
 
 def refresh_latency_for(warehouse: Warehouse, new_rows: DataFrame, now: dt.datetime) -> None:
@@ -164,8 +161,7 @@ def refresh_latency_for(warehouse: Warehouse, new_rows: DataFrame, now: dt.datet
     staging = warehouse.staging().select("endpoint", "response_time_ms")
     staging = join_small(staging, touched, "endpoint", "left_semi")
     fresh = endpoint_latency(staging, now).checkpoint()
-    merged = upsert(warehouse.rollup("endpoint_latency"), fresh, ROLLUP_KEYS["endpoint_latency"])
-    warehouse.write_rollup("endpoint_latency", merged)
+    warehouse.merge_rollup("endpoint_latency", fresh)
 
 
 def _staging_table_name(warehouse: Warehouse) -> str:

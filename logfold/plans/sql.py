@@ -153,3 +153,84 @@ UNION ALL
 SELECT p.* FROM first p
 WHERE NOT EXISTS (SELECT 1 FROM second_fresh s WHERE s.endpoint = p.endpoint)
 """
+
+ERROR_INCIDENTS = """
+WITH errors AS (
+  SELECT *, "timestamp" - LAG("timestamp") OVER w > INTERVAL 30 MINUTES AS pause
+  FROM staging_logs WHERE level = 'ERROR' WINDOW w AS (PARTITION BY service ORDER BY "timestamp")
+),
+numbered AS (
+  SELECT *, COUNT(*) FILTER (WHERE pause) OVER (PARTITION BY service ORDER BY "timestamp") AS incident
+  FROM errors
+)
+SELECT service, MIN("timestamp") AS started_at, MAX("timestamp") AS ended_at,
+       COUNT(*)::BIGINT AS error_count, COUNT(DISTINCT endpoint)::BIGINT AS endpoints
+FROM numbered
+GROUP BY service, incident
+"""
+
+ERROR_PATTERNS = r"""
+SELECT service, regexp_replace(regexp_extract(message, '^[^\n\r]*'), '[0-9]+', '#', 'g') AS pattern,
+       COUNT(*)::BIGINT AS error_count, MIN("timestamp") AS first_seen, MAX("timestamp") AS last_seen,
+       COUNT(DISTINCT CAST("timestamp" AS DATE))::BIGINT AS days
+FROM staging_logs
+WHERE level = 'ERROR' AND message IS NOT NULL
+GROUP BY ALL
+"""
+
+LATENCY_REGRESSIONS = """
+WITH timed AS (
+  SELECT endpoint, response_time_ms AS ms,
+         DATE '{as_of}' - CAST("timestamp" AS DATE) BETWEEN 0 AND 6 AS recent
+  FROM staging_logs
+  WHERE endpoint IS NOT NULL AND response_time_ms IS NOT NULL
+    AND DATE '{as_of}' - CAST("timestamp" AS DATE) BETWEEN 0 AND 13
+),
+ranked AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY endpoint, recent) AS n,
+         COUNT(*) OVER (PARTITION BY endpoint, recent ORDER BY ms) AS up_to
+  FROM timed
+),
+weeks AS (
+  SELECT endpoint, recent, ANY_VALUE(n) AS n, MIN(ms) FILTER (WHERE up_to * 100 >= n * 95) AS p95
+  FROM ranked GROUP BY endpoint, recent HAVING ANY_VALUE(n) >= 10
+)
+SELECT a.endpoint, b.n, a.n, b.p95, a.p95, a.p95::BIGINT - b.p95 AS p95_change
+FROM weeks a JOIN weeks b ON a.endpoint = b.endpoint AND a.recent AND NOT b.recent
+ORDER BY p95_change DESC, endpoint
+"""
+
+_MEANS_DIFFER = """((f.avg_response_time_ms IS NULL) <> (s.avg_response_time_ms IS NULL)
+  OR abs(f.avg_response_time_ms - s.avg_response_time_ms)
+     > 1e-9 * greatest(abs(f.avg_response_time_ms), abs(s.avg_response_time_ms)))"""
+
+AUDITED_ROLLUPS = f"""
+SELECT * FROM (
+  SELECT 'daily_error_counts' AS rollup, f.service AS name, f.log_date,
+         CASE WHEN s.service IS NULL THEN 'missing'
+              WHEN f.error_count IS DISTINCT FROM s.error_count THEN 'stale' END AS problem
+  FROM ({DAILY_ERROR_COUNTS}) f LEFT JOIN rollup_errors s
+    ON f.service = s.service AND f.log_date = s.log_date
+  UNION ALL
+  SELECT 'endpoint_latency', f.endpoint, NULL,
+         CASE WHEN s.endpoint IS NULL THEN 'missing'
+              WHEN f.request_count IS DISTINCT FROM s.request_count OR {_MEANS_DIFFER} THEN 'stale' END
+  FROM ({ENDPOINT_LATENCY.format(now="2000-01-01")}) f LEFT JOIN rollup_latency s ON f.endpoint = s.endpoint
+  UNION ALL
+  SELECT 'service_health', f.service, f.log_date,
+         CASE WHEN s.service IS NULL THEN 'missing'
+              WHEN f.total_requests IS DISTINCT FROM s.total_requests
+                OR f.error_count IS DISTINCT FROM s.error_count
+                OR f.success_count IS DISTINCT FROM s.success_count OR {_MEANS_DIFFER} THEN 'stale' END
+  FROM ({SERVICE_HEALTH}) f LEFT JOIN rollup_health s ON f.service = s.service AND f.log_date = s.log_date
+)
+WHERE problem IS NOT NULL
+"""
+
+STAGING_WITHOUT_DOUBLE_LOADS = f"""
+SELECT id, "timestamp", service, level, endpoint, response_time_ms, status_code, message,
+       ingestion_time, log_date
+FROM ({_STAGED}) s
+QUALIFY ROW_NUMBER() OVER (PARTITION BY "timestamp", service, level, endpoint, response_time_ms,
+                                        status_code, message ORDER BY id) = 1
+"""

@@ -10,16 +10,18 @@ storage (HDFS, an object store) so any executor can read and write it.
   attempt wrote: appends are idempotent per load, never per row, so loading
   the same rows under a new load id still doubles them. Filters on
   ``log_date`` prune partitions.
-* Each rollup is a sequence of versions, ``<rollup>/version=<n>``. A refresh
-  writes version ``n + 1`` in one job and readers take the highest version,
-  so a reader sees the old or the new table, never a mix, and an interrupted
-  refresh leaves the last complete version in place.
+* Each rollup is divided into parts: months, or groups of endpoints. A merge writes
+  the parts it touches as ``<rollup>/version=<n>/part=<part>`` and then adds them
+  to ``rollup_versions`` in one step. Readers take the latest listed version of
+  each part, so they see the old or the new table, never a mix, and an interrupted
+  refresh changes nothing. Files of untouched parts stay as they are.
 * ``ingest_report``, ``quarantine``, ``stream_rejects`` and the provenance
   tables ``stream_loaded`` and ``landing_loaded`` (which staged id came from
   which message or file element) are append-only tables partitioned by
   ``load_id``.
 * ``finished_loads`` names the loads whose rows readers of staging see. A load is
-  added to it last, so a load that was stopped shows nothing. ``load_claims``
+  added to it last, so a load that was stopped shows nothing. It may replace earlier
+  loads, whose rows disappear in the same step. ``load_claims``
   holds the requests that a batch load took on before it wrote anything, and
   ``summarized_loads`` the loads that the rollups include.
 """
@@ -28,11 +30,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logfold import schemas
+from logfold.operators.upsert import upsert
 
 STAGING_STORED_DDL = schemas.STAGING_DDL + ", load_id string"
 REPORT_DDL = (
@@ -59,8 +63,11 @@ STAGING_SOURCE_DDL = ", ".join(schemas.STAGING_DDL.split(", ")[:-1])
 ADOPTED_LOAD = "adopted"
 ROLLUP_TABLES = ("daily_error_counts", "endpoint_latency", "service_health")
 LOAD_CLAIMS_DDL = "request_id bigint, path string, load_id string"
-FINISHED_LOADS_DDL = "finished_at timestamp_ntz, load_id string"
+FINISHED_LOADS_DDL = "finished_at timestamp_ntz, replaces array<string>, load_id string"
 SUMMARIZED_LOADS_DDL = "summarized string, load_id string"
+ROLLUP_VERSIONS_DDL = "rollup string, version int, parts array<string>, load_id string"
+# Endpoints are divided into so many parts.
+ENDPOINT_PARTS = 8
 # Append-only tables partitioned by load_id, with their schemas.
 LOAD_TABLES = {
     "ingest_report": REPORT_DDL,
@@ -74,9 +81,13 @@ LOAD_TABLES = {
     "load_claims": LOAD_CLAIMS_DDL,
     "finished_loads": FINISHED_LOADS_DDL,
     "summarized_loads": SUMMARIZED_LOADS_DDL,
+    "rollup_versions": ROLLUP_VERSIONS_DDL,
 }
 
 
+ROLLUP_PLACE_DDL = ", version int, part string"
+
+
 def new_load_id(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
@@ -87,9 +98,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # The version of each versioned table as this writer last read it; a write
-        # fails when another writer has added one since.
-        self._versions: dict[str, int | None] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -114,7 +122,7 @@ class Warehouse:
         for name, ddl in LOAD_TABLES.items():
             empty[name] = (ddl, ["load_id"])
         for name, ddl in schemas.ROLLUP_DDL.items():
-            empty[name] = (ddl + ", version int", ["version"])
+            empty[name] = (ddl + ROLLUP_PLACE_DDL, ["version", "part"])
         for name, (ddl, parts) in empty.items():
             if not self._exists(name):
                 (self.spark.createDataFrame([], ddl).write.mode("ignore")
@@ -158,25 +166,32 @@ class Warehouse:
 
     def staging_with_load_id(self) -> DataFrame:
         own = self._read("staging_logs", STAGING_STORED_DDL)
-        finished = self.table("finished_loads").select("load_id")
-        own = own.join(F.broadcast(finished), "load_id", "left_semi").select(*own.columns)
+        live = F.broadcast(self.live_loads())
+        own = own.join(live, "load_id", "left_semi").select(*own.columns)
         path = self.adopted_path()
         if path is None:
             return own
         base = self.spark.read.schema(STAGING_SOURCE_DDL).parquet(path)
         base = base.withColumn("log_date", F.col("timestamp").cast("date")).withColumn(
             "load_id", F.lit(ADOPTED_LOAD))
-        return own.unionByName(base)
+        return own.unionByName(base.join(live, "load_id", "left_semi"))
 
     def staging(self) -> DataFrame:
         """Every staged row, with the declared staging columns."""
         return self.staging_with_load_id().select(*schemas.STAGING_COLUMNS)
 
-    def finish_load(self, load_id: str) -> None:
-        """Let readers of staging see the load's rows."""
+    def live_loads(self) -> DataFrame:
+        """The loads whose rows staging shows, one small row each."""
+        finished = self.table("finished_loads")
+        replaced = finished.select(F.explode("replaces").alias("load_id"))
+        return finished.select("load_id").join(replaced, "load_id", "left_anti")
+
+    def finish_load(self, load_id: str, replaces: Sequence[str] = ()) -> None:
+        """Let readers of staging see the load's rows, and no longer those of the loads
+        that it replaces."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.append_table("finished_loads", self.spark.createDataFrame(
-            [(now,)], "finished_at timestamp_ntz"), load_id)
+            [(now, list(replaces))], "finished_at timestamp_ntz, replaces array<string>"), load_id)
 
     def append_staging(self, rows: DataFrame, load_id: str, finish: bool = True) -> None:
         """Append rows to staging under ``load_id``; rerunning a load replaces its rows.
@@ -216,35 +231,43 @@ class Warehouse:
 
     # -- rollups ------------------------------------------------------------
 
-    def _rollup_versions(self, name: str) -> DataFrame:
-        return self._read(name, schemas.ROLLUP_DDL[name] + ", version int")
-
-    def rollup_version(self, name: str) -> int | None:
-        """The latest version there is now, whoever wrote it."""
-        return self._rollup_versions(name).agg(F.max("version")).first()[0]
+    def _latest_parts(self, name: str) -> dict[str, int]:
+        """The latest version of each part (a month or group of endpoints) there is now,
+        whoever wrote it."""
+        listed = self.table("rollup_versions").where(F.col("rollup") == name)
+        parts = listed.select("version", F.explode("parts").alias("part")).groupBy("part")
+        return dict(tuple(r) for r in parts.agg(F.max("version")).collect())
+
+    def _read_parts(self, name: str, latest: dict[str, int]) -> DataFrame:
+        rows = self._read(name, schemas.ROLLUP_DDL[name] + ROLLUP_PLACE_DDL)
+        wanted = F.lit(False)
+        for version in sorted(set(latest.values())):
+            parts = [part for part, v in latest.items() if v == version]
+            wanted = wanted | ((F.col("version") == version) & F.col("part").isin(parts))
+        return rows.where(wanted).select(*schemas.columns_of(schemas.ROLLUP_DDL[name]))
 
     def rollup(self, name: str) -> DataFrame:
-        """The latest complete version of a rollup."""
-        version = self._versions[name] = self.rollup_version(name)
-        df = self._rollup_versions(name)
-        if version is None:
-            return df.where(F.lit(False)).drop("version")
-        return df.where(F.col("version") == version).drop("version")
-
-    def write_rollup(self, name: str, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version of a rollup and return that version.
-
-        Fails when another writer has replaced the version that this one last read."""
-        current = self.rollup_version(name)
-        if name in self._versions and self._versions[name] != current:
-            raise RuntimeError(f"{name} was changed by another writer: expected version "
-                               f"{self._versions.pop(name)}, found {current}; read it again")
-        version = 0 if current is None else current + 1
-        cols = schemas.columns_of(schemas.ROLLUP_DDL[name])
-        out = rows.select(*cols).withColumn("version", F.lit(version))
-        _write_partitions(out, self.path(name), ["version"])
-        self._versions[name] = version
-        return version
+        """A rollup as the last complete merge left it."""
+        return self._read_parts(name, self._latest_parts(name))
+
+    def merge_rollup(self, name: str, fresh: DataFrame) -> None:
+        """Let the rows of ``fresh`` replace those with their keys, and keep all others.
+
+        Only parts with a fresh row are written. ``fresh`` is read twice, so it should be
+        cheap to evaluate. Fails when another writer changes the rollup meanwhile."""
+        latest = self._latest_parts(name)
+        fresh = fresh.select(*schemas.columns_of(schemas.ROLLUP_DDL[name]))
+        touched = [r[0] for r in fresh.select(rollup_part(name)).distinct().collect()]
+        stored = self._read_parts(name, {part: v for part, v in latest.items() if part in touched})
+        version = max(latest.values(), default=-1) + 1
+        merged = upsert(stored, fresh, schemas.ROLLUP_KEYS[name]).withColumns(
+            {"version": F.lit(version), "part": rollup_part(name)})
+        if self._latest_parts(name) != latest:
+            raise RuntimeError(f"{name} was changed by another writer; merge again")
+        _write_partitions(merged.hint("rebalance", "part"), self.path(name), ["version", "part"])
+        listed = self.spark.createDataFrame([(name, version, touched)],
+                                            "rollup string, version int, parts array<string>")
+        self.append_table("rollup_versions", listed, new_load_id(name))
 
     # -- reports ------------------------------------------------------------
 
@@ -257,6 +280,15 @@ class Warehouse:
         return self._read(name, LOAD_TABLES[name])
 
 
+def rollup_part(name: str) -> Column:
+    """The part of a rollup that a row belongs to: its month, or a group of endpoints."""
+    if "log_date" in schemas.ROLLUP_KEYS[name]:
+        part = F.date_format("log_date", "yyyy-MM")
+    else:
+        part = F.pmod(F.xxhash64("endpoint"), F.lit(ENDPOINT_PARTS))
+    return F.coalesce(part.cast("string"), F.lit("none"))
+
+
 def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` replacing only the partitions it holds (idempotent per partition)."""
     (df.write.mode("overwrite")

@@ -41,6 +41,11 @@ CASES = {
     "health_report_from_staging": (
         lambda sp, d: jobs.health_report_from_staging(sp, d, dt.date(2025, 9, 20)),
         S.HEALTH_REPORT_FROM_STAGING, {"as_of": "2025-09-20"}),
+    "error_incidents": (jobs.error_incidents, S.ERROR_INCIDENTS, {}),
+    "error_patterns": (jobs.error_patterns, S.ERROR_PATTERNS, {}),
+    "latency_regressions": (lambda sp, d: jobs.latency_regressions(sp, d, dt.date(2025, 10, 12)),
+                            S.LATENCY_REGRESSIONS, {"as_of": "2025-10-12"}),
+    "audit_rollups": (jobs.audit_rollups, S.AUDITED_ROLLUPS, {}),
 }
 
 
@@ -59,5 +64,5 @@ def test_job_matches_reference_sql(spark, data_dir, scale, name):
     job, query, params = CASES[name]
     expected = con.execute(query.format(**params)).fetchall()
     got = [tuple(r) for r in job(spark, folder).collect()]
-    ordered = "ORDER BY" in query and "LIMIT" not in query
+    ordered = query.strip().splitlines()[-1].startswith("ORDER BY")
     assert _canon(got, ordered) == _canon(expected, ordered)

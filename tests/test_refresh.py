@@ -4,7 +4,9 @@ All staging rows here are made up for the tests.
 """
 
 import datetime as dt
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from logfold.operators.upsert import upsert
@@ -110,3 +112,60 @@ def test_adopted_staging_is_read_in_place(spark, scratch):
         raise AssertionError("purging an adopted table must fail")
     except ValueError:
         pass
+
+
+def _rollup_files(folder, name):
+    return {str(p.relative_to(folder)): p.stat().st_mtime_ns for p in Path(folder, name).rglob("*.parquet")}
+
+
+def test_incremental_refresh_writes_touched_months_only(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    flows.import_tables(wh, staging=_staging(spark))
+    refresh.refresh_rollups(wh, NOW)
+    before = {name: _rollup_files(scratch, name) for name in ("daily_error_counts", "service_health")}
+    flows.append_staging(wh, _staging(spark, [(9, D(2024, 4, 9), "mail", "ERROR", None, None, None)]))
+    refresh.refresh_new_loads(wh, NOW)
+    for name, files in before.items():
+        after = _rollup_files(scratch, name)
+        assert files.items() <= after.items()
+        assert {Path(p).parent.name for p in after.keys() - files.keys()} == {"part=2024-04"}
+    health = {(r.service, r.log_date.day): r.total_requests for r in wh.rollup("service_health").collect()}
+    assert health == {("cart", 1): 3, ("cart", 2): 1, ("search", 9): 1, ("mail", 9): 1}
+
+
+def test_an_unlisted_rollup_version_is_not_read(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    flows.import_tables(wh, staging=_staging(spark))
+    refresh.refresh_rollups(wh, NOW)
+    before = sorted(map(tuple, wh.rollup("daily_error_counts").collect()))
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    other = Warehouse(spark, scratch)
+    monkeypatch.setattr(other, "append_table", stop)
+    fresh = spark.createDataFrame([(dt.date(2024, 3, 1), "cart", 99)], "log_date date, service string, error_count bigint")
+    with pytest.raises(OSError):
+        other.merge_rollup("daily_error_counts", fresh)
+    assert sorted(map(tuple, wh.rollup("daily_error_counts").collect())) == before
+
+
+def test_removing_double_loads_keeps_the_lowest_id(spark, scratch):
+    base = f"{scratch}/existing_staging"
+    _staging(spark).write.parquet(base)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    flows.adopt_tables(wh, base)
+    flows.append_staging(wh, _staging(spark, [(r[0] + 10, *r[1:]) for r in ROWS[1:]]
+                                      + [(20, *ROWS[4][1:4], None, *ROWS[4][5:])]))
+    for _ in range(2):
+        flows.remove_double_loads(wh, NOW)
+        assert sorted(r.id for r in wh.staging().collect()) == [1, 2, 3, 4, 5, 20]
+    errors = {(r.service, r.log_date.day): r.error_count for r in wh.rollup("daily_error_counts").collect()}
+    assert errors == {("cart", 1): 2, ("search", 9): 2}
+
+
+def test_created_tables_are_empty(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for _ in range(2):
+        wh.create_tables()
+    assert wh.staging().count() == wh.rollup("service_health").count() == wh.table("quarantine").count() == 0
