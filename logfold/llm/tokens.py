@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -14,8 +13,6 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
-#: White space beside a space. Elsewhere a space starts a new piece for byte-level BPE.
-WIDE_GAP = re.compile(r" \s|\s ")
 #: The pieces into which byte-level BPE cuts a text; merges never cross them.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -30,6 +27,7 @@ def byte_letters() -> dict[int, int]:
 
 
 LETTERS = byte_letters()
+SPACE = chr(LETTERS[ord(" ")])
 
 
 def vocabulary_text(folder: str | None = None) -> str:
@@ -39,6 +37,21 @@ def vocabulary_text(folder: str | None = None) -> str:
         return f.read()
 
 
+class Words(dict):
+    """The ids of words with the space before them, each encoded when it is first looked
+    up. A word with white space at an end has none: beside the next space it makes a wide
+    gap, which belongs to both words."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes | None:
+        apart = word and not word[0].isspace() and not word[-1].isspace()
+        self[word] = ids = self.encode(f" {word}") if apart else None
+        return ids
+
+
 class Encoder:
     """Encodes texts word by word and remembers the ids of words: merges never cross the
     space before a word. That gives the ids of `Tokenizer.encode(text,
@@ -50,33 +63,37 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.ids: dict[str, bytes] = {}
+        self.words = Words(self._pieces)
 
     def whole(self, text: str) -> bytes:
         """The text's ids, encoded at once by the library."""
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """The ids of a word with the space before it."""
+    def _pieces(self, word: str) -> bytes:
         ids = array("I")
-        for piece in PIECES.findall(word):
-            letters = piece.encode("utf-8").decode("latin-1").translate(LETTERS)
+        for piece in (word,) if word[1:].isalpha() and word[0] == " " else PIECES.findall(word):
+            if piece.isascii() and piece.isprintable():
+                letters = piece.replace(" ", SPACE)
+            else:
+                letters = piece.encode("utf-8").decode("latin-1").translate(LETTERS)
             ids.extend([t.id for t in self.model.tokenize(letters)])
         return ids.tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as unsigned 32-bit integers in the machine's byte order."""
         text = text or ""
-        if text[:1] == " " or WIDE_GAP.search(text) or any(t in text for t in self.added):
-            return self.whole(text)
         first, *words = text.split(" ")
-        known = self.ids
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in set(words):
-            if word not in known:
-                known[word] = self._word(f" {word}")
-        return self._word(first) + b"".join([known[w] for w in words])
+        if not words:
+            return self.whole(text)
+        last = words.pop()
+        if not first or first[-1].isspace() or last[:1].isspace() or any(t in text for t in self.added):
+            return self.whole(text)
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        ids = list(map(self.words.__getitem__, words))
+        if None in ids:
+            return self.whole(text)
+        return b"".join([self._pieces(first), *ids, self._pieces(f" {last}")])
 
 
 @lru_cache(maxsize=1)
