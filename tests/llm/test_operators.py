@@ -205,3 +205,10 @@ def test_factorisation_machine(spark, docs, none):
     assert {r.doc_id for r in judged.collect()} == {i for i, _, good in rows if good}
     assert quality.keep_good(docs, labels.where("false")).count() == docs.count()
     assert quality.keep_good(none, labels).count() == 0
+
+
+def test_encoder_equals_the_library_around_white_space():
+    encoder = Encoder(vocabulary_text())
+    for text in ("", " ", "  ", "a", " a b", "a  b", "a b ", "a b  ", "a\n b", "a \nb", "a b\n", "a b\n c d",
+                 "a b \n", "a\tb c", "\na b c", "a <|endoftext|> b", "it's é ü2  z", "don't stop, Ünal #42 now"):
+        assert encoder.encode(text) == encoder.whole(text), text
