@@ -7,6 +7,10 @@ occur in an earlier document are removed as a whole; that settles the inside of
 passage with a row for about every 13 bytes. Where an anchor has different spans around it,
 at the edges of passages, the first document with each span sends all its single runs, and
 those are compared.
+
+A passage may stand in very many documents. Rows that a document of the same batch already
+proves repeated are marked where they are made and spread over all tasks, so only one
+document of each batch speaks for a passage where it is compared with the others.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from logfold.llm.id_ranges import NO_ID, id_key
@@ -93,8 +97,30 @@ def merge_places(places: pa.Array) -> pa.Array:
                     pa.list_(pa.int64()))
 
 
+def repeated_here(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a smaller doc has the same key in these arrays."""
+    order = np.lexsort((doc, key))
+    keys, docs = key[order], doc[order]
+    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    late = np.zeros(len(keys), bool)
+    late[order] = docs > docs[new][np.cumsum(new) - 1]
+    return late
+
+
+#: Whether `emit` marked a row, and its place without the mark.
+MARKED = "place < 0"
+PLACE = "greatest(place, ~place)"
+
+
+def compared_by(column: Column) -> Column:
+    """`column`, but for marked rows, which need no comparing, a value of their own."""
+    return F.when(F.expr(MARKED), F.xxhash64("doc", "place")).otherwise(column)
+
+
 def emit(docs: DataFrame, ranges: bool) -> DataFrame:
-    """key, doc and place of all spans, or of the single runs in the `runs` of each row."""
+    """key, doc and place of all spans, or of the single runs in the `runs` of each row.
+
+    The place is inverted, and so negative, where an earlier document of the batch has the key."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,8 +137,9 @@ def emit(docs: DataFrame, ranges: bool) -> DataFrame:
                     keys.append(key)
                     places.append(at * LONGEST + more)
                     docs_.append(np.full(len(key), ids[i], np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, docs_, places)],
-                                                 ["key", "doc", "place"])
+                key, doc, place = (np.concatenate(x) for x in (keys, docs_, places))
+                place = np.where(repeated_here(key, doc), ~place, place)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, doc, place)], ["key", "doc", "place"])
 
     return docs.mapInArrow(read, "key long, doc long, place long")
 
@@ -120,17 +147,19 @@ def emit(docs: DataFrame, ranges: bool) -> DataFrame:
 def removed_runs(docs: DataFrame) -> DataFrame:
     """doc and `runs`, the merged ranges of its runs that an earlier document holds."""
     by_anchor, by_key = Window.partitionBy("anchor"), Window.partitionBy("anchor", "key")
-    judged = (emit(docs, False).withColumn("anchor", F.shiftright("key", 32))
+    judged = (emit(docs, False).withColumn("anchor", compared_by(F.shiftright("key", 32)))
               .withColumns({"first": F.min("doc").over(by_key), "some": F.min("key").over(by_anchor),
                             "other": F.max("key").over(by_anchor), "from": F.min("doc").over(by_anchor),
                             "to": F.max("doc").over(by_anchor)})
-              .withColumn("gone", F.col("first") < F.col("doc"))
+              .withColumn("gone", F.expr(MARKED) | (F.col("first") < F.col("doc")))
               .where("gone OR (some <> other AND from <> to)"))
-    ranges = stored(judged.groupBy("doc", "gone").agg(merge_places(F.collect_list("place")).alias("runs")), "ranges")
+    ranges = stored(judged.groupBy("doc", "gone")
+                    .agg(merge_places(F.collect_list(F.expr(PLACE))).alias("runs")), "ranges")
     edges = join_small(docs, ranges.where("NOT gone").select("doc", "runs"), "doc").select("doc", "text", "runs")
-    first = F.min("doc").over(Window.partitionBy("key"))
-    late = (emit(edges, True).withColumn("first", first).where("first < doc").groupBy("doc")
-            .agg(merge_places(F.collect_list("place")).alias("runs")))
+    first = F.min("doc").over(Window.partitionBy("run"))
+    late = (emit(edges, True).withColumn("run", compared_by(F.col("key"))).withColumn("first", first)
+            .where(F.expr(MARKED) | (F.col("first") < F.col("doc"))).groupBy("doc")
+            .agg(merge_places(F.collect_list(F.expr(PLACE))).alias("runs")))
     both = ranges.where("gone").select("doc", "runs").unionByName(late)
     return stored(both.groupBy("doc").agg(F.flatten(F.collect_list("runs")).alias("runs")), "removed-runs")
 

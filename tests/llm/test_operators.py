@@ -99,6 +99,12 @@ def test_repeated_passages(docs, none):
     assert got == want and repeated_passages.remove_repeats(none).count() == 0
 
 
+def test_common_passages_are_spread():
+    keys, docs = np.array([5, 9, 5, 5, 5, 2]), np.array([4, 1, 3, 3, 8, 7])
+    assert repeated_passages.repeated_here(keys, docs).tolist() == [True, False, False, False, True, False]
+    assert not len(repeated_passages.repeated_here(keys[:0], docs[:0]))
+
+
 def test_best_lengths_are_optimal():
     rng = np.random.default_rng(0)
     for _ in range(20):
