@@ -2,9 +2,10 @@
 
 A fingerprint has two parts, both sums modulo powers of two. The first adds a wide vector
 for each paragraph, so two texts agree in it when they hold the same paragraphs in any
-order. The second adds each sentence to one of many small counters, and the share of equal
-counters tells how alike two texts are. Adding a paragraph adds its vector, and deleting
-one subtracts it; the rest of the text isn't needed.
+order. The second adds 1 or -1 to one of many counters for each run of 16 characters, and
+the cosine between the counters of two texts estimates the cosine between their counts of
+runs, whatever the length of the texts. Adding a paragraph adds its vector, and deleting one
+subtracts it; the rest of the text isn't needed.
 """
 
 from __future__ import annotations
@@ -15,23 +16,46 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logfold.llm.id_ranges import IdRanges, id_key
 from logfold.llm.storage import read_table
 
-SENTENCE_END = re.compile(r"(?<=[.!?,;]) ")
+LETTER = re.compile(r"\w")
 LANES = 8
-COUNTERS = 64
+COUNTERS = 256
+RUN = 16
+BASE = 0x9E3779B97F4A7C15
+
+
+def run_hashes(paragraphs: Iterable[str]) -> np.ndarray:
+    """A hash for each run of 16 characters within a paragraph, spaces and tabs left out.
+
+    A shorter paragraph is one run, or none if it has no letter or digit: lines such as a
+    closing bracket are too common to tell texts apart."""
+    lines = [p.replace(" ", "").replace("\t", "") for p in paragraphs]
+    lines = [line.ljust(RUN, "\0") for line in lines if len(line) >= RUN or LETTER.search(line)]
+    if not lines:
+        return np.zeros(0, np.uint64)
+    hashes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    for step in (1, 2, 4, 8):
+        hashes = hashes[:-step] * np.uint64(pow(BASE, step, 2**64)) + hashes[step:]
+    within = np.ones(len(hashes), bool)
+    ends = np.cumsum([len(line) for line in lines[:-1]], dtype=np.int64)
+    within[(ends[:, None] - np.arange(1, RUN)).ravel()] = False
+    hashes = hashes[within]
+    for shift in (32, 29):
+        hashes ^= hashes >> np.uint64(shift)
+        hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes
 
 
 class Fingerprint:
-    """`wide`: 8 sums modulo 2**64. `counters`: 64 sums modulo 2**16."""
+    """`wide`: 8 sums modulo 2**64. `counters`: 256 sums modulo 2**32."""
 
     def __init__(self, wide: np.ndarray | None = None, counters: np.ndarray | None = None):
         self.wide = np.zeros(LANES, np.uint64) if wide is None else wide
-        self.counters = np.zeros(COUNTERS, np.uint16) if counters is None else counters
+        self.counters = np.zeros(COUNTERS, np.uint32) if counters is None else counters
 
     @classmethod
     def of(cls, text: str | None) -> Fingerprint:
@@ -43,11 +67,9 @@ class Fingerprint:
         paragraphs = list(paragraphs)
         vectors = b"".join(hashlib.blake2b(p.encode("utf-8", "surrogatepass")).digest() for p in paragraphs)
         wide = np.frombuffer(vectors, "<u8").reshape(-1, LANES).sum(axis=0, dtype=np.uint64)
-        hashes = np.array([xxhash.xxh3_64_intdigest(s.encode("utf-8", "surrogatepass"))
-                           for p in paragraphs if p for s in SENTENCE_END.split(p)], np.uint64)
-        added = np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64),
-                            (hashes >> np.uint64(48)).astype(float), COUNTERS)
-        return cls(wide, (added.astype(np.int64) & 0xFFFF).astype(np.uint16))
+        # The highest bit is the sign, the next ones name the counter.
+        cells = np.bincount((run_hashes(paragraphs) >> np.uint64(55)).astype(np.int64), minlength=2 * COUNTERS)
+        return cls(wide, (cells[:COUNTERS] - cells[COUNTERS:]).astype(np.uint32))
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.wide + other.wide, self.counters + other.counters)
@@ -56,14 +78,15 @@ class Fingerprint:
         return Fingerprint(self.wide - other.wide, self.counters - other.counters)
 
     def hex(self) -> str:
-        return self.wide.astype("<u8").tobytes().hex() + self.counters.astype("<u2").tobytes().hex()
+        return self.wide.astype("<u8").tobytes().hex() + self.counters.astype("<u4").tobytes().hex()
 
     def likeness(self, other: Fingerprint) -> float:
-        """0 to 1: the share of equal counters among those that either text has used."""
+        """0 to 1: about the share of the runs that the texts have in common. Texts without
+        any in common get 0.03 on average, as estimates are off by about 0.06."""
         if (self.wide == other.wide).all():
             return 1.0
-        used = (self.counters != 0) | (other.counters != 0)
-        return float(((self.counters == other.counters) & used).sum() / max(1, used.sum()))
+        one, two = (x.counters.view(np.int32).astype(float) for x in (self, other))
+        return float(min(1.0, max(0.0, one @ two / max(1.0, np.sqrt((one @ one) * (two @ two))))))
 
 
 def half_replaced(text: str, following: str) -> str:

@@ -176,6 +176,26 @@ def test_fingerprints(docs, none, monkeypatch):
     assert fingerprints.compare_with_edits(none).count() == 0
 
 
+@pytest.mark.parametrize("form", ["prose", "one line", "no spaces", "code"])
+def test_likeness_holds_at_any_length(form):
+    """The texts are made up of random words or characters."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(3_000)]
+    signs = [chr(c) for c in range(0x4E00, 0x5A00)]
+
+    def text(sentences):
+        if form == "no spaces":
+            return "".join(rng.choices(signs, k=12 * sentences))
+        parts = [" ".join(rng.choices(words, k=12)) for _ in range(sentences)]
+        return {"prose": ". ", "one line": " ", "code": ";\n    }\n"}[form].join(parts)
+
+    for sentences in (10, 36, 147, 310, 600, 5_000):
+        one, other = text(sentences), text(sentences)
+        whole, edited = map(fingerprints.Fingerprint.of, (one, fingerprints.half_replaced(one, other)))
+        assert whole.likeness(edited) == pytest.approx(0.5, abs=0.2)
+        assert whole.likeness(fingerprints.Fingerprint.of(other)) < 0.25
+
+
 def test_token_files(spark, docs, none, monkeypatch):
     encoder, start, want = Encoder(vocabulary_text()), 0, set()
     for d, t in zip(IDS, TEXTS):
