@@ -2,7 +2,8 @@
 
 Iterative proportional fitting (raking) scales the token weight of every combination of
 source, language and topic until each of the three marginals meets its target. A
-document's probability of being drawn follows from the weight of its combination.
+document's probability of being drawn follows from the weight of its combination. No
+document is drawn twice, so the scarcest value limits how much can be drawn.
 """
 
 from __future__ import annotations
@@ -58,20 +59,39 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return cells.drop(*(f"{m}_{x}" for m in targets for x in ("target", "gap")))
 
 
-def draw_probabilities(cells: DataFrame, share: float) -> DataFrame:
-    """Raked cells with a `probability`: proportional to weight per token, at most 1, and
-    such that `share` of all tokens is expected to be drawn."""
-    rate = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    cells = cells.withColumn("rate", rate)
-    total, most = cells.agg(F.sum("tokens"), F.sum(F.when(F.col("rate") > 0, F.col("tokens")))).first()
-    scale = share * float(total or 0)  # weights add up to 1
-    for _ in range(30):
-        wanted = min(share * float(total or 0), float(most or 0))
-        drawn = cells.agg(F.sum(F.least(F.lit(1.0), F.col("rate") * scale) * F.col("tokens"))).first()[0] or 0
-        if drawn >= 0.999 * wanted:
+def draw_probabilities(cells: DataFrame, share: float, tolerance: float = 1e-3,
+                       rounds: int = 24) -> DataFrame:
+    """Raked cells with a `probability` that keeps each margin's shares of the drawn tokens
+    within `tolerance` of those of the weights.
+
+    `share` of all tokens is expected to be drawn, or less where a value hasn't enough tokens
+    for its part of them. Combinations that would need a probability above 1 are held at 1,
+    and the others are raked again. If that doesn't settle, so little is drawn that none
+    needs to be held."""
+    over = {m: Window.partitionBy(m) for m in MARGINS}
+    usable = F.when(F.col("weight") > 0, F.col("tokens"))
+    raked = stored(cells.withColumns({f"{m}_part": F.sum("weight").over(w) for m, w in over.items()} | {
+        f"{m}_room": F.sum(usable).over(w) for m, w in over.items()}), "cells")
+    total, room, unheld = raked.agg(
+        F.sum("tokens"), F.min(F.least(*(F.col(f"{m}_room") / F.nullif(f"{m}_part", F.lit(0.0)) for m in MARGINS))),
+        F.min(usable / F.nullif("weight", F.lit(0.0)))).first()
+    if not room:
+        return cells.withColumn("probability", F.lit(0.0))
+    drawn, fitted = min(share * total, room), raked
+    for _ in range(rounds):
+        fitted = fitted.withColumn("weight", F.least("weight", F.col("tokens") / drawn))
+        fitted = stored(fitted.withColumns({
+            f"{m}_gap": F.abs(F.sum("weight").over(w) - F.col(f"{m}_part")) for m, w in over.items()}), "cells")
+        if fitted.agg(F.max(F.greatest(*(f"{m}_gap" for m in MARGINS)))).first()[0] <= tolerance:
             break
-        scale *= wanted / max(drawn, 1e-9)
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("rate") * scale))
+        for m, w in over.items():
+            held = F.sum("weight").over(w)
+            fitted = fitted.withColumn("weight", F.when(
+                held > 0, F.col("weight") * F.col(f"{m}_part") / held).otherwise(0.0))
+    else:
+        drawn, fitted = min(drawn, unheld), raked
+    probability = F.when(F.col("tokens") > 0, F.least(F.lit(1.0), F.col("weight") * drawn / F.col("tokens")))
+    return fitted.select(*cells.columns, F.coalesce(probability, F.lit(0.0)).alias("probability"))
 
 
 def rated_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
@@ -79,7 +99,7 @@ def rated_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None
     """Each row of `docs` as a struct `document`, with source, lang, topic, n_tokens, the
     probability that it is drawn and whether it is `sampled`.
 
-    Tokens are words here. `targets` maps a margin to a DataFrame (margin, target);
+    About `share` of all tokens is drawn, or as much as the targets allow. Tokens are words here. `targets` maps a margin to a DataFrame (margin, target);
     without one, shares are taken from the data and made more even. Null sources and
     languages are mixed as a value of their own, "unknown". A draw depends only on seed
     and doc_id, so repeated rows are drawn together; a text without words is never drawn."""

@@ -143,6 +143,24 @@ def test_raking_meets_all_targets(spark, docs, none):
     assert source_mix.sample(none).count() == 0
 
 
+def test_drawn_tokens_meet_all_targets(spark):
+    """Made-up counts in which some combinations are far too scarce for their targets."""
+    sizes = {(s, t, x): 10 + 900 * i * i + 300 * i * j + 5_000 * k * k for i, s in enumerate("abcd")
+             for j, t in enumerate(("de", "en", "fr")) for k, x in enumerate(("note", "list", "article"))}
+    cells = spark.createDataFrame([(*c, n) for c, n in sizes.items()], "source string, lang string, topic string, tokens long")
+    targets = {m: source_mix.even_targets(cells, m, e) for m, e in source_mix.EVENNESS.items()}
+    wanted = [(m, name, share) for m, target in targets.items() for name, share in target.collect()]
+    raked = source_mix.rake(cells, targets)
+    for share in (0.7, 0.05):
+        rows = source_mix.draw_probabilities(raked, share).collect()
+        assert len(rows) == len(sizes) and all(0 < r.probability <= 1 for r in rows)
+        drawn = sum(r.tokens * r.probability for r in rows)
+        for margin, name, part in wanted:
+            got = sum(r.tokens * r.probability for r in rows if r[margin] == name) / drawn
+            assert got == pytest.approx(part, abs=3e-3)
+    assert drawn == pytest.approx(0.05 * sum(sizes.values()), rel=0.01)
+
+
 def test_shuffled_shards(spark, docs, none):
     orders = []
     for seed in (1, 1, 2):
