@@ -6,9 +6,11 @@ than half of them, so it is enough to look at the rarer half of each sketch: inv
 lists of those values name the candidates. An estimate from the sketch of the union drops
 most false ones and the full sets decide about the rest.
 
-A long inverted list would name too many pairs. Its members are first compared with a
-hub, which joins the copies of one text into one component. Members still apart are then
-compared by an exact prefix filter over their full sets, so no link is lost.
+Naming every pair of a list would take the square of its length. Its members are first
+compared with one hub each, which joins the copies of one text into one component. Only
+members still in different components are then compared with each other: in short lists all
+of them, and in long ones by an exact prefix filter over their full sets. No link between
+components is lost.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ SKETCH = 64
 #: Of 64 sketch values, two sets of similarity 0.75 share 48 on average; fewer than 32 has a chance below 1 in 100,000.
 RARER = 33
 SHORT_LIST = 32
-HUBS = 1
+#: Members that a list's best hub doesn't link are compared with so many of the best ones.
+HUBS = 8
 #: The estimate of a pair of similarity 0.75 falls below this with a chance below 1 in 100,000.
 LEAST_ESTIMATE = 0.5
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -94,17 +97,32 @@ def alike(a: str, b: str) -> Column:
     return F.least(a, b) * 4 >= F.greatest(a, b) * 3
 
 
-def candidates(lists: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes that share a short list, or a hub's and a member's of a long one."""
-    short, long = lists.where(F.col("members") <= SHORT_LIST), lists.where(F.col("members") > SHORT_LIST)
-    one, other = (short.select("value", F.col("node").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
-    pairs = one.join(other, "value").where((F.col("a") < F.col("b")) & alike("n_a", "n_b"))
-    hubs = long.groupBy("value").agg(F.array(*(
-        F.min_by(F.struct(F.col("node").alias("b"), F.col("n").alias("n_b")), F.xxhash64("value", "node", F.lit(i)))
-        for i in range(HUBS))).alias("hubs")).select("value", F.explode("hubs").alias("hub")).select("value", "hub.*")
-    stars = (long.join(hubs, "value").where(F.col("node") != F.col("b")).where(alike("n", "n_b"))
-             .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
-    return pairs.select("a", "b").unionByName(stars).distinct()
+def hub_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each list's hub and its other members. The hub is the member with the
+    most company in all its lists: of many copies of one text, the one changed least. Lists
+    that share most members mostly share their hub too, so a group of copies has few pairs."""
+    hub = F.max(F.struct("company", "node", "n")).over(Window.partitionBy("value"))
+    pairs = lists.select("node", "n", hub.alias("hub")).select("node", "n", F.col("hub.node").alias("b"), F.col("hub.n").alias("n_b"))
+    return (pairs.where(F.col("node") != F.col("b")).where(alike("n", "n_b"))
+            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+
+
+def more_hub_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a list's members outside its hub's component and its next best hubs."""
+    place = F.row_number().over(Window.partitionBy("value").orderBy(F.desc("company"), F.desc("node")))
+    placed = stored(lists.withColumn("place", place), "placed")
+    hubs = placed.where(F.col("place") <= HUBS).select("value", "place", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component")))
+    first = hubs.where("place = 1").select("value", F.col("component_b").alias("main"))
+    outside = placed.join(first, "value").where("component <> main").select("value", "node", "n", "component")
+    pairs = outside.join(hubs, "value").where("component <> component_b").where(alike("n", "n_b"))
+    return pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+
+
+def pairs_apart(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a short list's members in different components."""
+    one, other = (lists.select("value", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "component"))) for x in "ab")
+    pairs = one.join(other, "value").where("node_a < node_b AND component_a <> component_b").where(alike("n_a", "n_b"))
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -148,7 +166,7 @@ def apart(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def inverted_lists(nodes: DataFrame) -> DataFrame:
-    """value, node, n and members: the lists of each sketch's rarer values."""
+    """value, node, n, members and company: the lists of each sketch's rarer values."""
     entries = nodes.select("node", "n", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
     shared = entries.groupBy("value").agg(F.count("*").alias("often")).where("often > 1")
     of_node = Window.partitionBy("node")
@@ -161,24 +179,39 @@ def inverted_lists(nodes: DataFrame) -> DataFrame:
                    .where(F.col("place") <= rarer)
                    .select("value", "node", "n"), "sketch-lists")
     members = front.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    return stored(front.join(members, "value"), "sketch-lists")
+    company = F.sum("members").over(Window.partitionBy("node"))
+    return stored(front.join(members, "value").withColumn("company", company), "sketch-lists")
+
+
+def confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The links among candidate pairs, from their sketches first and then their full sets."""
+    pairs = stored(estimated(pairs, nodes), "pairs")
+    touched = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    keys = nodes.select("node", "n", "digest", "doc_id")
+    return stored(verified(pairs, full_sets(docs, keys.join(touched, "node"))), "links")
+
+
+def split_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The lists whose members are in different components, with each member's component."""
+    lists = lists.drop("component").join(connected_components(links), "node", "left")
+    lists = lists.withColumn("component", F.coalesce("component", "node"))
+    split = lists.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return stored(lists.join(split, "value", "left_semi"), "split-lists")
 
 
 def find_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """All links (a, b) between nodes, but for some inside a component."""
     lists = inverted_lists(nodes)
-    pairs = stored(estimated(candidates(lists), nodes), "pairs")
-    touched = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = nodes.select("node", "n", "digest", "doc_id")
-    links = stored(verified(pairs, full_sets(docs, keys.join(touched, "node"))), "links")
+    links = confirmed(docs, nodes, hub_pairs(lists))
+    lists = split_lists(lists, links)
+    links = links.unionByName(confirmed(docs, nodes, more_hub_pairs(lists)))
+    lists = split_lists(lists, links)
+    links = links.unionByName(confirmed(docs, nodes, pairs_apart(lists.where(F.col("members") <= SHORT_LIST))))
     long = lists.where(F.col("members") > SHORT_LIST)
     if long.isEmpty():
         return links
-    joined = connected_components(links)
-    long = long.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = long.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    members = stored(long.join(split, "value", "left_semi").select("node", "component").distinct(), "members")
-    sets = full_sets(docs, keys.join(members, "node", "left_semi"))
+    members = stored(long.select("node", "component").distinct(), "members")
+    sets = full_sets(docs, nodes.select("node", "n", "digest", "doc_id").join(members, "node", "left_semi"))
     return links.unionByName(stored(verified(apart(members, sets), sets), "links"))
 
 
