@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from logfold.llm.storage import read_table, stored
+from logfold.llm.storage import free_name, read_table, stored
+from logfold.operators.joins import join_small
 
 SHARE = 0.001
 
@@ -73,14 +74,18 @@ def find_copies(docs: DataFrame, share: float = SHARE) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, share: float = SHARE) -> DataFrame:
-    """`docs` without the rows that `find_copies` drops, with all their columns."""
-    key = [F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("doc_id").isNull().alias("_no_id")]
-    kept = find_copies(docs, share).where("kept").select(*key, F.col("text_sha256").alias("_digest"))
-    digest = F.sha2(fold_case(F.col("text")).cast("binary"), 256).alias("_digest")
-    return (docs.select("*", *key, digest)
-            .join(kept, ["_id", "_no_id", "_digest"], "left_semi")
-            .dropDuplicates(["_id", "_no_id", "_digest"])
-            .drop("_id", "_no_id", "_digest"))
+    """`docs` without the rows that `find_copies` drops, with all their columns.
+
+    Null and empty texts are copies of each other. Of rows equal in id and text one stays."""
+    no_id, key, digest = (free_name(docs, name) for name in ("no_id", "id_key", "digest"))
+    ids = {key: F.coalesce("doc_id", F.lit(-1)), no_id: F.col("doc_id").isNull()}
+    judged = find_copies(docs, share).withColumns(ids).groupBy(key, no_id, F.unhex("text_sha256").alias(digest))
+    judged = stored(judged.agg(F.max("kept").alias("stays"), F.count("*").alias("n")), "judged")
+    marked = docs.withColumns(ids | {digest: F.unhex(F.sha2(fold_case(F.col("text")).cast("binary"), 256))})
+    place = [key, no_id, digest]
+    single = join_small(marked, judged.where("NOT stays OR n > 1").select(place), place, "left_anti")
+    repeated = join_small(marked, judged.where("stays AND n > 1").select(place), place, "left_semi")
+    return single.unionByName(repeated.dropDuplicates(place)).select(docs.columns)
 
 
 def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:

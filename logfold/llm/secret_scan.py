@@ -37,8 +37,8 @@ KINDS = {
 ESCAPE = re.compile(
     r"%([0-9A-Fa-f]{2})|\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})"
     r"|&#[xX]([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-#: Base64 of either alphabet, perhaps wrapped into lines. The shortest secret takes 19 characters.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]{4,}(?=[\r\n=]|\Z))*")
+#: Base64 of either alphabet, perhaps wrapped into lines of at least 60 letters. The shortest secret takes 19 characters.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]{2,})*")
 PLAIN_BASE64 = str.maketrans({"-": "+", "_": "/", "\r": None, "\n": None})
 #: Texts without any of this hold neither a secret nor anything to unwrap.
 PROMISING = (r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{32}|%[0-9A-Fa-f]{2}|\\[uUx]|&#"

@@ -16,7 +16,8 @@ VOCABULARY = "byte_bpe_50k.json"
 #: The pieces into which byte-level BPE cuts a text; merges never cross them.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 700_000
+#: An encoder forgets its words beyond so many, which take about 30 MB.
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[int, int]:

@@ -5,9 +5,11 @@ import hashlib
 import itertools
 import random
 import string
+import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logfold.llm import (exact_copies, fingerprints, length_buckets, near_copies, quality,
                          repeated_passages, shuffled_shards, source_mix, token_store)
@@ -57,6 +59,7 @@ def test_exact_copies(docs, none, share):
     want = {(d, max(g), len(g), d == max(g), hashlib.sha256(t.encode()).hexdigest())
             for t, g in groups.items() for d in g}
     assert {tuple(r) for r in exact_copies.find_copies(docs, share).collect()} == want
+    docs = docs.withColumn("digest", F.lit(1)).withColumn("_id", F.lit("x"))
     kept = exact_copies.drop_copies(docs.unionByName(docs))
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(map(max, groups.values()))
     assert exact_copies.find_copies(none).count() == 0
@@ -178,6 +181,14 @@ def test_shuffled_shards(spark, docs, none):
     shuffled_shards.write_shuffled(none, new_folder(spark, "shards"))
 
 
+def test_registered_shards(spark, docs, scratch):
+    docs.withColumns({"bucket": F.lit(1), "start": F.lit("x")}).write.parquet(f"{scratch}/documents.parquet")
+    want = {(d, len((t or "").encode()) + 1, zlib.crc32((t or "").encode()), "rows") for d, t in zip(IDS, TEXTS)}
+    rows = shuffled_shards.shard_documents(spark, scratch).collect()
+    assert {tuple(r)[:4] for r in rows} == want and len(rows) == len(TEXTS)
+    assert {r.grown_shard for r in rows} == {None} and {r.shard for r in rows} == set(range(16))
+
+
 def test_fingerprints(docs, none, monkeypatch):
     one, other = fingerprints.Fingerprint.of("a b.\nc\nd"), fingerprints.Fingerprint.of("d\na b.\nc")
     assert one.hex() == other.hex() and one.likeness(other) == 1
