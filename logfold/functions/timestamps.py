@@ -7,8 +7,8 @@ Accepted text, after every ``Z`` is replaced by ``+00:00``:
 * optionally one separator character of any kind and a time ``HH``,
   ``HH:MM``, ``HH:MM:SS``, ``HHMM`` or ``HHMMSS``, with an optional fraction
   of one or more digits after ``.`` or ``,``;
-* optionally an offset ``±HH``, ``±HH:MM``, ``±HHMM`` or ``±HH:MM:SS`` under
-  24 hours.
+* optionally an offset: ``+`` or ``-`` and any of these time forms, fractions included,
+  under 24 hours in all.
 
 Fields must be valid (a real day, hour 0-23, minute and second 0-59, year
 from 1). The offset is dropped, not applied, and the fraction is cut off,
@@ -26,16 +26,16 @@ from pyspark.sql import Column, functions as F
 # Groups: 1-3 calendar date with dashes, 4-6 compact calendar date,
 # 7-9 week date with dashes, 10-12 compact week date, 13-17 time
 # (hour, minute and second with colons, minute and second without),
-# 18-22 offset (sign, hours, minutes and seconds with colons, minutes without).
+# 18-23 offset (sign, hours, minutes and seconds with colons and without).
 TIMESTAMP_PATTERN = (
     r"(?s)^(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2})"
     r"|(\d{4})-W(\d{2})(?:-(\d))?|(\d{4})W(\d{2})(\d)?)"
     r"(?:.(\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2})(\d{2})?)?(?:[.,]\d+)?"
-    r"(?:([+-])(\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2}))?)?)?\z"
+    r"(?:([+-])(\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2})(\d{2})?)?(?:[.,]\d+)?)?)?\z"
 )
 # Canonical form of a match: calendar year, month, day | week year, week,
 # weekday | hour, minute, second | offset hours, minutes, seconds.
-_CANONICAL = "$1$4|$2$5|$3$6|$7$10|$8$11|$9$12|$13|$14$16|$15$17|$19|$20$22|$21"
+_CANONICAL = "$1$4|$2$5|$3$6|$7$10|$8$11|$9$12|$13|$14$16|$15$17|$19|$20$22|$21$23"
 
 
 _PARTS_SCHEMA = (

@@ -62,6 +62,21 @@ def endpoint_latency(staging: DataFrame, now: dt.datetime) -> DataFrame:
     )
 
 
+def latency_sums(staging: DataFrame, *by: str) -> DataFrame:
+    """Sum and number of response times per day and endpoint, which can be added up."""
+    timed = with_log_date(staging).where("endpoint IS NOT NULL AND response_time_ms IS NOT NULL")
+    return timed.groupBy(*by, "log_date", "endpoint").agg(
+        F.sum("response_time_ms").alias("total_ms"), F.count(F.lit(1)).alias("requests"))
+
+
+def latency_from_sums(sums: DataFrame, now: dt.datetime) -> DataFrame:
+    """The rows of :func:`endpoint_latency`, from the sums of all days."""
+    return sums.groupBy("endpoint").agg(
+        (F.sum("total_ms").cast("double") / F.sum("requests")).alias("avg_response_time_ms"),
+        F.sum("requests").alias("request_count"),
+    ).withColumn("last_updated", F.lit(now).cast("timestamp_ntz"))
+
+
 def service_health(staging: DataFrame) -> DataFrame:
     """Per (service, log_date): total, error and success counts and mean latency."""
     s = with_log_date(staging)

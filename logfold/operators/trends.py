@@ -15,18 +15,25 @@ from logfold.operators.rollups import log_date
 from logfold.schemas import ERROR_LEVEL
 
 
-def error_incidents(staging: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Stretches of a service's errors that are at most ``gap_minutes`` apart.
+GAP_MINUTES = 30
 
-    Errors in one window of that length always belong together, so only one row per
-    service and window is put in order to find the longer pauses.
-    """
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    counted = (
+
+def error_slots(staging: DataFrame, *by: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """First, last and number of errors per service, endpoint and window of `gap_minutes`.
+
+    Errors in one window always belong to the same incident."""
+    slot = F.window("timestamp", f"{gap_minutes} minutes").start.alias("slot")
+    return (
         staging.where(F.col("level") == ERROR_LEVEL)
-        .groupBy("service", F.window("timestamp", f"{gap_minutes} minutes").start.alias("slot"), "endpoint")
+        .groupBy(*by, log_date(F.col("timestamp")).alias("log_date"), "service", slot, "endpoint")
         .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("errors"))
     )
+
+
+def incidents_of_slots(counted: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Incidents from the slots of any number of loads. Only one row per service and
+    window is put in order to find the longer pauses."""
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     slots = counted.groupBy("service", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy("service").orderBy("slot")
     before = F.lag("last").over(in_order)
@@ -40,6 +47,36 @@ def error_incidents(staging: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def error_incidents(staging: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Stretches of a service's errors that are at most ``gap_minutes`` apart."""
+    return incidents_of_slots(error_slots(staging, gap_minutes=gap_minutes), gap_minutes)
+
+
+def incident_precursors(staging: DataFrame, slow_ms: int = 5000) -> DataFrame:
+    """Each incident with the last request of the same service before it that took at least
+    ``slow_ms``; of several at one time the slowest, then the one with the lowest id.
+
+    At most one incident starts in each window of half an hour. So each window keeps two slow
+    requests, its last one and the last before the start, and only windows are put in order."""
+    incidents = error_incidents(staging)
+    starts = incidents.select("service", F.window("started_at", f"{GAP_MINUTES} minutes").start.alias("slot"),
+                              "started_at", "error_count")
+    request = F.struct(F.col("timestamp").alias("at"), F.col("response_time_ms").alias("ms"),
+                       (-F.col("id")).alias("less"), "endpoint")
+    slow = staging.where(F.col("response_time_ms") >= slow_ms).select(
+        "service", F.window("timestamp", f"{GAP_MINUTES} minutes").start.alias("slot"), request.alias("slow"))
+    kept = (slow.join(starts.drop("error_count"), ["service", "slot"], "left").groupBy("service", "slot")
+            .agg(F.max("slow").alias("last"), F.max(F.when(F.col("slow.at") < F.col("started_at"), F.col("slow"))).alias("before")))
+    earlier = Window.partitionBy("service").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    found = (starts.join(kept, ["service", "slot"], "full")
+             .withColumn("slow", F.coalesce("before", F.last("last", ignorenulls=True).over(earlier)))
+             .where("started_at IS NOT NULL"))
+    lead = F.timestamp_diff("SECOND", "slow.at", "started_at")
+    return found.select("service", "started_at", "error_count", (-F.col("slow.less")).alias("slow_id"),
+                        F.col("slow.at").alias("slow_at"), F.col("slow.endpoint").alias("slow_endpoint"),
+                        F.col("slow.ms").alias("slow_ms"), lead.alias("lead_seconds"))
+
+
 def error_patterns(staging: DataFrame) -> DataFrame:
     """Error messages per service that differ only in their numbers.
 

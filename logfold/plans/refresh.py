@@ -7,7 +7,8 @@ staging scan feeds both; latency needs a second scan of two columns.
 
 An incremental refresh after a load recomputes only the keys the new rows
 touch, reading only the staging days they fall on (partition pruning), and
-gives the same table as a full refresh.
+gives the same table as a full refresh. All-time latency and error incidents are
+kept from stored summaries of the loads, so no old staging row is read for them.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ import hashlib
 from pyspark.sql import DataFrame, functions as F
 
 from logfold.operators.joins import join_small
-from logfold.operators.rollups import daily_error_counts, endpoint_latency, service_health
-from logfold.sources.warehouse import ROLLUP_TABLES, Warehouse, new_load_id
+from logfold.operators.rollups import (
+    daily_error_counts, endpoint_latency, latency_from_sums, service_health,
+)
+from logfold.operators.trends import GAP_MINUTES, incidents_of_slots
+from logfold.plans.summaries import forget_days_before, summaries
+from logfold.sources.warehouse import ROLLUP_TABLES, Warehouse, new_load_id, rollup_part
 
 
 def errors_from_health(health: DataFrame) -> DataFrame:
@@ -87,7 +92,8 @@ def refresh_new_loads(warehouse: Warehouse, now: dt.datetime) -> None:
     if loads:
         rows = warehouse.staging_with_load_id().where(F.col("load_id").isin(loads))
         refresh_day_rollups_for(warehouse, rows)
-        refresh_latency_for(warehouse, rows, now)
+        refresh_latency_for(warehouse, loads, now)
+        refresh_incidents_for(warehouse, loads)
         mark_summarized(warehouse, loads)
 
 
@@ -149,19 +155,38 @@ def refresh_day_rollups_for(warehouse: Warehouse, new_rows: DataFrame) -> None:
         warehouse.merge_rollup(name, fresh)
 
 
-def refresh_latency_for(warehouse: Warehouse, new_rows: DataFrame, now: dt.datetime) -> None:
-    """Update the latency rollup for the endpoints ``new_rows`` touch, with
-    means and counts over all staged rows of those endpoints."""
-    touched = (
-        new_rows.where(F.col("endpoint").isNotNull() & F.col("response_time_ms").isNotNull())
-        .select("endpoint").distinct().checkpoint()
-    )
-    if touched.isEmpty():
-        return
-    staging = warehouse.staging().select("endpoint", "response_time_ms")
-    staging = join_small(staging, touched, "endpoint", "left_semi")
-    fresh = endpoint_latency(staging, now).checkpoint()
-    warehouse.merge_rollup("endpoint_latency", fresh)
+def refresh_latency_for(warehouse: Warehouse, loads: list[str], now: dt.datetime) -> None:
+    """Update the latency rollup for the endpoints that the given loads touch, from the
+    stored sums of all loads."""
+    sums = summaries(warehouse, "latency_sums")
+    touched = sums.where(F.col("load_id").isin(loads)).select("endpoint").distinct().checkpoint()
+    fresh = latency_from_sums(join_small(sums, touched, "endpoint", "left_semi"), now)
+    warehouse.merge_rollup("endpoint_latency", fresh.checkpoint())
+
+
+def refresh_incidents_for(warehouse: Warehouse, loads: list[str]) -> None:
+    """Update the stored error incidents that errors of the given loads belong to or join.
+
+    Per service, the stretch from the first to the last incident near a new error is worked
+    out again from the stored slots of all loads; incidents outside it stay as they are."""
+    gap = F.make_dt_interval(mins=F.lit(GAP_MINUTES))
+    slots = summaries(warehouse, "error_slots")
+    new = slots.where(F.col("load_id").isin(loads)).groupBy("service").agg(
+        F.min("first").alias("first_new"), F.max("last").alias("last_new")).checkpoint()
+    touched = [r[0] for r in new.select(rollup_part("error_incidents")).distinct().collect()]
+
+    def rewrite(stored: DataFrame) -> DataFrame:
+        near = (F.col("ended_at") >= F.col("first_new") - gap) & (F.col("started_at") <= F.col("last_new") + gap)
+        spans = (new.join(stored, "service", "left").groupBy("service", "first_new", "last_new")
+                 .agg(F.min(F.when(near, F.col("started_at"))).alias("start"), F.max(F.when(near, F.col("ended_at"))).alias("end"))
+                 .select("service", F.least("start", "first_new").alias("start"), F.greatest("end", "last_new").alias("end"))
+                 .checkpoint())
+        again = join_small(slots, spans, "service").where("first >= start AND last <= end")
+        others = stored.join(F.broadcast(spans), "service", "left").where(
+            "start IS NULL OR started_at < start OR started_at > end").select(stored.columns)
+        return others.unionByName(incidents_of_slots(again).select(stored.columns))
+
+    warehouse.rewrite_rollup("error_incidents", touched, rewrite)
 
 
 def _staging_table_name(warehouse: Warehouse) -> str:
@@ -177,6 +202,7 @@ def purge_staging_before(warehouse: Warehouse, cutoff: dt.date) -> list[dt.date]
     """
     if warehouse.adopted_path() is not None:
         raise ValueError("an adopted staging table cannot be purged; import it instead")
+    forget_days_before(warehouse, cutoff)
     staging = warehouse.staging_with_load_id()
     days = sorted(
         r[0] for r in staging.where(F.col("log_date") < F.lit(cutoff))

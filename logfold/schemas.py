@@ -41,6 +41,12 @@ HEALTH_DDL = (
 )
 HEALTH_KEYS = ["service", "log_date"]
 
+INCIDENTS_DDL = (
+    "service string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "error_count bigint, endpoints bigint"
+)
+INCIDENTS_KEYS = ["service", "started_at"]
+
 RAW_FILES_DDL = "file_id bigint, path string, body string, received_at timestamp_ntz"
 LOAD_REQUESTS_DDL = "request_id bigint, path string, requested_at timestamp_ntz"
 LOG_STREAM_DDL = (
@@ -66,11 +72,13 @@ ROLLUP_DDL = {
     "daily_error_counts": ERRORS_DDL,
     "endpoint_latency": LATENCY_DDL,
     "service_health": HEALTH_DDL,
+    "error_incidents": INCIDENTS_DDL,
 }
 ROLLUP_KEYS = {
     "daily_error_counts": ERRORS_KEYS,
     "endpoint_latency": LATENCY_KEYS,
     "service_health": HEALTH_KEYS,
+    "error_incidents": INCIDENTS_KEYS,
 }
 
 

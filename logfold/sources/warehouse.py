@@ -10,11 +10,14 @@ storage (HDFS, an object store) so any executor can read and write it.
   attempt wrote: appends are idempotent per load, never per row, so loading
   the same rows under a new load id still doubles them. Filters on
   ``log_date`` prune partitions.
-* Each rollup is divided into parts: months, or groups of endpoints. A merge writes
-  the parts it touches as ``<rollup>/version=<n>/part=<part>`` and then adds them
-  to ``rollup_versions`` in one step. Readers take the latest listed version of
-  each part, so they see the old or the new table, never a mix, and an interrupted
-  refresh changes nothing. Files of untouched parts stay as they are.
+* Each rollup is divided into parts: months, or groups of endpoints or services. A merge
+  writes the parts it touches as ``<rollup>/version=<id>/part=<part>`` and then adds a
+  numbered commit to ``commits/<rollup>``, which names the version of every part. Readers
+  follow the last commit, so they see the old or the new table, never a mix, and an
+  interrupted refresh changes nothing. Of two merges at once, the second to commit finds its
+  number taken and merges again. Files of untouched parts stay as they are.
+* ``latency_sums``, ``latency_sketches`` and ``error_slots`` hold small summaries of each
+  load (see :mod:`logfold.plans.summaries`).
 * ``ingest_report``, ``quarantine``, ``stream_rejects`` and the provenance
   tables ``stream_loaded`` and ``landing_loaded`` (which staged id came from
   which message or file element) are append-only tables partitioned by
@@ -30,13 +33,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logfold import schemas
 from logfold.operators.upsert import upsert
+from logfold.sources.commits import add_commit, latest_commit
 
 STAGING_STORED_DDL = schemas.STAGING_DDL + ", load_id string"
 REPORT_DDL = (
@@ -65,9 +69,16 @@ ROLLUP_TABLES = ("daily_error_counts", "endpoint_latency", "service_health")
 LOAD_CLAIMS_DDL = "request_id bigint, path string, load_id string"
 FINISHED_LOADS_DDL = "finished_at timestamp_ntz, replaces array<string>, load_id string"
 SUMMARIZED_LOADS_DDL = "summarized string, load_id string"
-ROLLUP_VERSIONS_DDL = "rollup string, version int, parts array<string>, load_id string"
-# Endpoints are divided into so many parts.
-ENDPOINT_PARTS = 8
+LATENCY_SUMS_DDL = "log_date date, endpoint string, total_ms bigint, requests bigint, load_id string"
+LATENCY_SKETCHES_DDL = "log_date date, endpoint string, requests bigint, sketch binary, load_id string"
+ERROR_SLOTS_DDL = (
+    "log_date date, service string, slot timestamp_ntz, endpoint string, first timestamp_ntz, "
+    "last timestamp_ntz, errors bigint, load_id string"
+)
+# Endpoints, and services with their incidents, are divided into so many parts.
+NAME_PARTS = 8
+# A merge is tried so often when other writers keep coming first.
+MERGE_ATTEMPTS = 10
 # Append-only tables partitioned by load_id, with their schemas.
 LOAD_TABLES = {
     "ingest_report": REPORT_DDL,
@@ -81,11 +92,13 @@ LOAD_TABLES = {
     "load_claims": LOAD_CLAIMS_DDL,
     "finished_loads": FINISHED_LOADS_DDL,
     "summarized_loads": SUMMARIZED_LOADS_DDL,
-    "rollup_versions": ROLLUP_VERSIONS_DDL,
+    "latency_sums": LATENCY_SUMS_DDL,
+    "latency_sketches": LATENCY_SKETCHES_DDL,
+    "error_slots": ERROR_SLOTS_DDL,
 }
 
 
-ROLLUP_PLACE_DDL = ", version int, part string"
+ROLLUP_PLACE_DDL = ", version string, part string"
 
 
 def new_load_id(prefix: str) -> str:
@@ -164,12 +177,16 @@ class Warehouse:
             self._base = rows[0][0] if rows else None
         return self._base
 
+    def _adopted_is_live(self) -> bool:
+        """Whether no clean-up has replaced the adopted table, which then isn't read any more."""
+        return self.table("finished_loads").where(F.array_contains("replaces", ADOPTED_LOAD)).isEmpty()
+
     def staging_with_load_id(self) -> DataFrame:
         own = self._read("staging_logs", STAGING_STORED_DDL)
         live = F.broadcast(self.live_loads())
         own = own.join(live, "load_id", "left_semi").select(*own.columns)
         path = self.adopted_path()
-        if path is None:
+        if path is None or not self._adopted_is_live():
             return own
         base = self.spark.read.schema(STAGING_SOURCE_DDL).parquet(path)
         base = base.withColumn("log_date", F.col("timestamp").cast("date")).withColumn(
@@ -231,43 +248,44 @@ class Warehouse:
 
     # -- rollups ------------------------------------------------------------
 
-    def _latest_parts(self, name: str) -> dict[str, int]:
-        """The latest version of each part (a month or group of endpoints) there is now,
-        whoever wrote it."""
-        listed = self.table("rollup_versions").where(F.col("rollup") == name)
-        parts = listed.select("version", F.explode("parts").alias("part")).groupBy("part")
-        return dict(tuple(r) for r in parts.agg(F.max("version")).collect())
-
-    def _read_parts(self, name: str, latest: dict[str, int]) -> DataFrame:
-        rows = self._read(name, schemas.ROLLUP_DDL[name] + ROLLUP_PLACE_DDL)
-        wanted = F.lit(False)
-        for version in sorted(set(latest.values())):
-            parts = [part for part, v in latest.items() if v == version]
-            wanted = wanted | ((F.col("version") == version) & F.col("part").isin(parts))
-        return rows.where(wanted).select(*schemas.columns_of(schemas.ROLLUP_DDL[name]))
+    def _read_parts(self, name: str, versions: dict[str, str]) -> DataFrame:
+        """The given parts, each in the given version; no other folder is looked at."""
+        ddl = schemas.ROLLUP_DDL[name]
+        if not versions:
+            return self.spark.createDataFrame([], ddl)
+        paths = [f"{self.path(name)}/version={version}/part={part}" for part, version in versions.items()]
+        return self.spark.read.schema(ddl).parquet(*paths)
+
+    def _commits(self, name: str) -> str:
+        return self.path(f"commits/{name}")
 
     def rollup(self, name: str) -> DataFrame:
         """A rollup as the last complete merge left it."""
-        return self._read_parts(name, self._latest_parts(name))
+        return self._read_parts(name, latest_commit(self.spark, self._commits(name))[1])
 
     def merge_rollup(self, name: str, fresh: DataFrame) -> None:
         """Let the rows of ``fresh`` replace those with their keys, and keep all others.
 
         Only parts with a fresh row are written. ``fresh`` is read twice, so it should be
-        cheap to evaluate. Fails when another writer changes the rollup meanwhile."""
-        latest = self._latest_parts(name)
+        cheap to evaluate."""
         fresh = fresh.select(*schemas.columns_of(schemas.ROLLUP_DDL[name]))
         touched = [r[0] for r in fresh.select(rollup_part(name)).distinct().collect()]
-        stored = self._read_parts(name, {part: v for part, v in latest.items() if part in touched})
-        version = max(latest.values(), default=-1) + 1
-        merged = upsert(stored, fresh, schemas.ROLLUP_KEYS[name]).withColumns(
-            {"version": F.lit(version), "part": rollup_part(name)})
-        if self._latest_parts(name) != latest:
-            raise RuntimeError(f"{name} was changed by another writer; merge again")
-        _write_partitions(merged.hint("rebalance", "part"), self.path(name), ["version", "part"])
-        listed = self.spark.createDataFrame([(name, version, touched)],
-                                            "rollup string, version int, parts array<string>")
-        self.append_table("rollup_versions", listed, new_load_id(name))
+        self.rewrite_rollup(name, touched, lambda stored: upsert(stored, fresh, schemas.ROLLUP_KEYS[name]))
+
+    def rewrite_rollup(self, name: str, touched: Sequence[str],
+                       rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of the touched parts by what ``rewrite`` makes of them, which must
+        leave some row in each part. It is called again when another writer came first."""
+        for _ in range(MERGE_ATTEMPTS if touched else 0):
+            number, versions = latest_commit(self.spark, self._commits(name))
+            stored = self._read_parts(name, {part: versions[part] for part in touched if part in versions})
+            version = uuid.uuid4().hex
+            (rewrite(stored).withColumn("part", rollup_part(name)).hint("rebalance", "part")
+             .write.partitionBy("part").parquet(f"{self.path(name)}/version={version}"))
+            if add_commit(self.spark, self._commits(name), number + 1, versions | dict.fromkeys(touched, version)):
+                return
+        if touched:
+            raise RuntimeError(f"other writers kept changing {name}; merge again")
 
     # -- reports ------------------------------------------------------------
 
@@ -275,17 +293,24 @@ class Warehouse:
         out = rows.withColumn("load_id", F.lit(load_id))
         _write_partitions(out, self.path(name), ["load_id"])
 
+    def replace_loads(self, name: str, rows: DataFrame, loads: Sequence[str]) -> None:
+        """Let ``rows`` (with their ``load_id``) replace all rows of the given loads. A row
+        without values marks each load, so one that has no rows left is replaced as well."""
+        marks = self.spark.createDataFrame([(load_id,) for load_id in loads], "load_id string")
+        rows = rows.where("log_date IS NOT NULL").unionByName(marks, allowMissingColumns=True)
+        _write_partitions(rows.hint("rebalance", "load_id"), self.path(name), ["load_id"])
+
     def table(self, name: str) -> DataFrame:
         """One of the append-only load tables (reports, quarantine, provenance)."""
         return self._read(name, LOAD_TABLES[name])
 
 
 def rollup_part(name: str) -> Column:
-    """The part of a rollup that a row belongs to: its month, or a group of endpoints."""
+    """The part of a rollup that a row belongs to: its month, or a group of names."""
     if "log_date" in schemas.ROLLUP_KEYS[name]:
         part = F.date_format("log_date", "yyyy-MM")
     else:
-        part = F.pmod(F.xxhash64("endpoint"), F.lit(ENDPOINT_PARTS))
+        part = F.pmod(F.xxhash64(schemas.ROLLUP_KEYS[name][0]), F.lit(NAME_PARTS))
     return F.coalesce(part.cast("string"), F.lit("none"))
 
 

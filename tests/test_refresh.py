@@ -4,13 +4,17 @@ All staging rows here are made up for the tests.
 """
 
 import datetime as dt
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from logfold.operators.rollups import endpoint_latency
+from logfold.operators.trends import error_incidents
 from logfold.operators.upsert import upsert
-from logfold.plans import flows, refresh
+from logfold.plans import flows, refresh, summaries
+from logfold.sources import warehouse as warehouse_module
 from logfold.sources.warehouse import Warehouse
 
 NOW = dt.datetime(2024, 3, 10)
@@ -143,13 +147,69 @@ def test_an_unlisted_rollup_version_is_not_read(spark, scratch, monkeypatch):
         raise OSError("stopped")
 
     other = Warehouse(spark, scratch)
-    monkeypatch.setattr(other, "append_table", stop)
+    monkeypatch.setattr("logfold.sources.warehouse.add_commit", stop)
     fresh = spark.createDataFrame([(dt.date(2024, 3, 1), "cart", 99)], "log_date date, service string, error_count bigint")
     with pytest.raises(OSError):
         other.merge_rollup("daily_error_counts", fresh)
     assert sorted(map(tuple, wh.rollup("daily_error_counts").collect())) == before
 
 
+def test_two_merges_at_once_both_count(spark, scratch, monkeypatch):
+    wh, other = Warehouse(spark, scratch), Warehouse(spark, scratch)
+    ddl = "log_date date, service string, error_count bigint"
+    late = spark.createDataFrame([(dt.date(2024, 3, 1), "second", 2)], ddl)
+    commit = warehouse_module.add_commit
+
+    def overtaken(*args):
+        monkeypatch.setattr(warehouse_module, "add_commit", commit)
+        other.merge_rollup("daily_error_counts", late)
+        return commit(*args)
+
+    monkeypatch.setattr(warehouse_module, "add_commit", overtaken)
+    wh.merge_rollup("daily_error_counts", spark.createDataFrame([(dt.date(2024, 3, 1), "first", 1)], ddl))
+    assert sorted(r.service for r in wh.rollup("daily_error_counts").collect()) == ["first", "second"]
+
+
+def _assert_current(wh):
+    """What refreshes after loads keep equals a computation over all of staging."""
+    staging = wh.staging()
+    latency = {r[:3] for r in map(tuple, endpoint_latency(staging, NOW).collect())}
+    assert latency <= {r[:3] for r in map(tuple, wh.rollup("endpoint_latency").collect())}
+    assert set(map(tuple, wh.rollup("error_incidents").collect())) == {
+        (r.service, r.started_at, r.ended_at, r.error_count, r.endpoints) for r in error_incidents(staging).collect()}
+
+
+def test_latency_and_incidents_are_kept_from_summaries(spark, scratch, monkeypatch):
+    rng = random.Random(2)
+    wh = Warehouse(spark, scratch)
+
+    def rows(first, day):
+        return [(first + i, D(2024, 3, day) + dt.timedelta(minutes=rng.randrange(2000)), rng.choice(["cart", "search"]),
+                 rng.choice(["ERROR", "ERROR", "INFO"]), rng.choice(["/a", "/b", "", None]), rng.choice([None, 5, 70, 900]), 200)
+                for i in range(40)]
+
+    read = []
+    staging_of = Warehouse.staging_with_load_id
+
+    def reading(self):
+        read.append(1)
+        return staging_of(self)
+
+    for n, day in enumerate([1, 5, 3, 1]):  # late loads join and extend incidents
+        flows.append_staging(wh, _staging(spark, rows(100 * n, day)))
+        refresh.refresh_new_loads(wh, NOW)
+        _assert_current(wh)
+    slots = summaries.summaries(wh, "error_slots").count()
+    monkeypatch.setattr(Warehouse, "staging_with_load_id", reading)
+    assert summaries.summaries(wh, "latency_sums").count() and slots and not read
+    monkeypatch.undo()
+    refresh.purge_staging_before(wh, dt.date(2024, 3, 3))
+    flows.append_staging(wh, _staging(spark, rows(500, 1)))  # days before the cutoff come back
+    refresh.refresh_new_loads(wh, NOW)
+    latency = {tuple(r)[:3] for r in endpoint_latency(wh.staging(), NOW).collect()}
+    assert latency == {tuple(r)[:3] for r in wh.rollup("endpoint_latency").collect()}
+
+
 def test_removing_double_loads_keeps_the_lowest_id(spark, scratch):
     base = f"{scratch}/existing_staging"
     _staging(spark).write.parquet(base)

@@ -27,6 +27,11 @@ CASES = [
     ("2024-03-01T10.5", "2024-03-01 10:00:00"),
     ("2024-03-01T10:00:00+23:59", "2024-03-01 10:00:00"),
     ("2024-03-01T10:00:00+05:30:15", "2024-03-01 10:00:00"),
+    ("2024-03-01T10:00:00+053000", "2024-03-01 10:00:00"),
+    ("2024-03-01T10:00:00+05:30:00.5", "2024-03-01 10:00:00"),
+    ("2024-03-01T10:00:00-05.5", "2024-03-01 10:00:00"), ("2024-03-01T10:00+0530,25", "2024-03-01 10:00:00"),
+    ("2024-03-01T10:00+235959.999", "2024-03-01 10:00:00"), ("2024-03-01T10:00+235960", None),
+    ("2024-03-01T10:00+0530:00", None), ("2024-03-01T10:00+05.", None), ("2024-03-01T10:00+053", None),
     ("2024-02-29", "2024-02-29 00:00:00"),
     ("2024", None), ("2024-3-1", None), (" 2024-03-01", None), ("", None),
     ("2024-03-01T01:02:03 UTC", None), ("2024-02-30T00:00:00", None),
