@@ -116,3 +116,37 @@ def latency_regressions(staging: DataFrame, as_of: dt.date, days: int = 7,
         .withColumn("p95_change", F.col("p95_after").cast("bigint") - F.col("p95_before"))
         .orderBy(F.desc("p95_change"), "endpoint")
     )
+
+
+def unusual_error_days(health: DataFrame, least_peers: int = 4, times: int = 3) -> DataFrame:
+    """Days on which a service had far more errors than it usually has on that weekday, from
+    the rows of service health.
+
+    Usual is the median of all its days of that weekday, and far more is beyond ``times``
+    their median distance from it (at least 1). Days with fewer than ``least_peers`` such days
+    are listed as ``little_history``."""
+    days = health.select("service", "log_date", "error_count", F.weekday("log_date").alias("weekday"))
+    key = ["service", "weekday"]
+    usual = days.groupBy(key).agg(F.count("*").alias("peers"), F.median("error_count").alias("typical"))
+    days = days.join(usual, key).withColumn("distance", F.abs(F.col("error_count") - F.col("typical")))
+    days = days.join(days.groupBy(key).agg(F.median("distance").alias("spread")), key)
+    known = F.col("peers") >= least_peers
+    far = F.col("error_count") > F.col("typical") + times * F.greatest("spread", F.lit(1.0))
+    verdict = F.when(~known, "little_history").when(far, "unusual")
+    return days.select("service", "log_date", verdict.alias("verdict"), "error_count", F.when(known, F.col("typical")).alias("typical"),
+                       F.when(known, F.col("spread")).alias("spread")).where("verdict IS NOT NULL")
+
+
+def silent_services(staging: DataFrame, as_of: dt.datetime, hours: int = 24) -> DataFrame:
+    """Stretches of more than ``hours`` without any record of a service, up to ``as_of``.
+
+    Records of one hour are never that far apart, so each hour is first reduced to its first
+    and last record. ``next_seen`` is null for a service that is still silent."""
+    before = staging.where(F.col("timestamp") < F.lit(as_of))
+    seen = before.groupBy("service", F.date_trunc("hour", F.col("timestamp").cast("timestamp_ntz")).alias("hour")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    following = F.lead("first").over(Window.partitionBy("service").orderBy("first"))
+    until = F.coalesce("next_seen", F.lit(as_of).cast("timestamp_ntz"))
+    return (seen.select("service", F.col("last").alias("last_seen"), following.alias("next_seen"))
+            .where(until > F.col("last_seen") + F.make_dt_interval(hours=F.lit(hours)))
+            .withColumn("silent_seconds", F.timestamp_diff("SECOND", "last_seen", until)))

@@ -65,6 +65,21 @@ def error_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return trends.error_incidents(read_staging(spark, folder))
 
 
+def incident_precursors(spark: SparkSession, folder: str, slow_ms: int = 5000) -> DataFrame:
+    """Each error incident with the last very slow request of its service before it."""
+    return trends.incident_precursors(read_staging(spark, folder), slow_ms)
+
+
+def unusual_error_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a service had far more errors than usual on that weekday."""
+    return trends.unusual_error_days(rollups.service_health(read_staging(spark, folder)))
+
+
+def silent_services(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Stretches of more than a day in which a service delivered no records."""
+    return trends.silent_services(read_staging(spark, folder), as_of or _utc_now())
+
+
 def error_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Error messages per service that differ only in their numbers."""
     return trends.error_patterns(read_staging(spark, folder))

@@ -11,12 +11,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from logfold.operators.percentiles import latency_sketches
+from logfold.operators import overlaps, percentiles
 from logfold.operators.rollups import latency_sums
 from logfold.operators.trends import error_slots
 from logfold.sources.warehouse import Warehouse
 
-SUMMARIES = {"latency_sums": latency_sums, "latency_sketches": latency_sketches, "error_slots": error_slots}
+SUMMARIES = {"latency_sums": latency_sums, "latency_sketches": percentiles.latency_sketches,
+             "error_slots": error_slots, "error_endpoints": overlaps.error_endpoints}
 
 
 def summaries(warehouse: Warehouse, name: str) -> DataFrame:
@@ -39,3 +40,13 @@ def forget_days_before(warehouse: Warehouse, cutoff: dt.date) -> None:
         if loads:
             kept = stored.where(F.col("load_id").isin(loads) & ~old)
             warehouse.replace_loads(name, kept.checkpoint(), loads)
+
+
+def latency_percentiles(warehouse: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
+    """Each endpoint's median, 95th and 99th percentile latency from `start` to `end`."""
+    return percentiles.latency_percentiles(summaries(warehouse, "latency_sketches"), start, end)
+
+
+def shared_error_endpoints(warehouse: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
+    """For any two services the endpoints on which both had errors from `start` to `end`."""
+    return overlaps.shared_error_endpoints(summaries(warehouse, "error_endpoints"), start, end)

@@ -16,8 +16,8 @@ storage (HDFS, an object store) so any executor can read and write it.
   follow the last commit, so they see the old or the new table, never a mix, and an
   interrupted refresh changes nothing. Of two merges at once, the second to commit finds its
   number taken and merges again. Files of untouched parts stay as they are.
-* ``latency_sums``, ``latency_sketches`` and ``error_slots`` hold small summaries of each
-  load (see :mod:`logfold.plans.summaries`).
+* ``latency_sums``, ``latency_sketches``, ``error_slots`` and ``error_endpoints`` hold small
+  summaries of each load (see :mod:`logfold.plans.summaries`).
 * ``ingest_report``, ``quarantine``, ``stream_rejects`` and the provenance
   tables ``stream_loaded`` and ``landing_loaded`` (which staged id came from
   which message or file element) are append-only tables partitioned by
@@ -75,6 +75,7 @@ ERROR_SLOTS_DDL = (
     "log_date date, service string, slot timestamp_ntz, endpoint string, first timestamp_ntz, "
     "last timestamp_ntz, errors bigint, load_id string"
 )
+ERROR_ENDPOINTS_DDL = "log_date date, service string, endpoints binary, load_id string"
 # Endpoints, and services with their incidents, are divided into so many parts.
 NAME_PARTS = 8
 # A merge is tried so often when other writers keep coming first.
@@ -95,6 +96,7 @@ LOAD_TABLES = {
     "latency_sums": LATENCY_SUMS_DDL,
     "latency_sketches": LATENCY_SKETCHES_DDL,
     "error_slots": ERROR_SLOTS_DDL,
+    "error_endpoints": ERROR_ENDPOINTS_DDL,
 }
 
 
