@@ -2,7 +2,7 @@
 
 A fingerprint has two parts, both sums modulo powers of two. The first adds a wide vector
 for each paragraph, so two texts agree in it when they hold the same paragraphs in any
-order. The second adds 1 or -1 to one of many counters for each run of 16 characters, and
+order. The second adds 1 or -1 to one of many counters for each run of 8 characters, and
 the cosine between the counters of two texts estimates the cosine between their counts of
 runs, whatever the length of the texts. Adding a paragraph adds its vector, and deleting one
 subtracts it; the rest of the text isn't needed.
@@ -24,12 +24,13 @@ from logfold.llm.storage import read_table
 LETTER = re.compile(r"\w")
 LANES = 8
 COUNTERS = 256
-RUN = 16
+#: Short enough for texts of 20 characters, long enough that long texts share few by chance.
+RUN = 8
 BASE = 0x9E3779B97F4A7C15
 
 
 def run_hashes(paragraphs: Iterable[str]) -> np.ndarray:
-    """A hash for each run of 16 characters within a paragraph, spaces and tabs left out.
+    """A hash for each run of 8 characters within a paragraph, spaces and tabs left out.
 
     A shorter paragraph is one run, or none if it has no letter or digit: lines such as a
     closing bracket are too common to tell texts apart."""
@@ -38,7 +39,7 @@ def run_hashes(paragraphs: Iterable[str]) -> np.ndarray:
     if not lines:
         return np.zeros(0, np.uint64)
     hashes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    for step in (1, 2, 4, 8):
+    for step in (1, 2, 4):
         hashes = hashes[:-step] * np.uint64(pow(BASE, step, 2**64)) + hashes[step:]
     within = np.ones(len(hashes), bool)
     ends = np.cumsum([len(line) for line in lines[:-1]], dtype=np.int64)
@@ -82,7 +83,8 @@ class Fingerprint:
 
     def likeness(self, other: Fingerprint) -> float:
         """0 to 1: about the share of the runs that the texts have in common. Texts without
-        any in common get 0.03 on average, as estimates are off by about 0.06."""
+        any in common get 0.03 on average, as estimates are off by about 0.06, and long texts
+        in one language have some common words."""
         if (self.wide == other.wide).all():
             return 1.0
         one, two = (x.counters.view(np.int32).astype(float) for x in (self, other))

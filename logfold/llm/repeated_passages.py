@@ -25,7 +25,6 @@ from pyspark.sql.types import ArrayType, LongType
 
 from logfold.llm.id_ranges import NO_ID, id_key
 from logfold.llm.storage import read_table, stored
-from logfold.operators.joins import join_small
 
 RUN = 50
 ANCHOR = 26
@@ -145,7 +144,10 @@ def emit(docs: DataFrame, ranges: bool) -> DataFrame:
 
 
 def removed_runs(docs: DataFrame) -> DataFrame:
-    """doc and `runs`, the merged ranges of its runs that an earlier document holds."""
+    """doc and `runs`, the merged ranges of its runs that an earlier document holds.
+
+    The lists of runs grow with the texts, so Spark broadcasts them only below its own size
+    limit and shuffles beyond it."""
     by_anchor, by_key = Window.partitionBy("anchor"), Window.partitionBy("anchor", "key")
     judged = (emit(docs, False).withColumn("anchor", compared_by(F.shiftright("key", 32)))
               .withColumns({"first": F.min("doc").over(by_key), "some": F.min("key").over(by_anchor),
@@ -155,7 +157,7 @@ def removed_runs(docs: DataFrame) -> DataFrame:
               .where("gone OR (some <> other AND from <> to)"))
     ranges = stored(judged.groupBy("doc", "gone")
                     .agg(merge_places(F.collect_list(F.expr(PLACE))).alias("runs")), "ranges")
-    edges = join_small(docs, ranges.where("NOT gone").select("doc", "runs"), "doc").select("doc", "text", "runs")
+    edges = docs.join(ranges.where("NOT gone").select("doc", "runs"), "doc").select("doc", "text", "runs")
     first = F.min("doc").over(Window.partitionBy("run"))
     late = (emit(edges, True).withColumn("run", compared_by(F.col("key"))).withColumn("first", first)
             .where(F.expr(MARKED) | (F.col("first") < F.col("doc"))).groupBy("doc")
@@ -187,7 +189,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)],
                                              [c.split()[0] for c in RESULT.split(", ")] + ["kept"])
 
-    return join_small(keyed, removed_runs(keyed), "doc", "left").select("doc", "text", "runs").mapInArrow(
+    return keyed.join(removed_runs(keyed), "doc", "left").select("doc", "text", "runs").mapInArrow(
         cut, RESULT + ", kept binary")
 
 

@@ -225,6 +225,18 @@ def test_likeness_holds_at_any_length(form):
         assert whole.likeness(fingerprints.Fingerprint.of(other)) < 0.25
 
 
+@pytest.mark.parametrize("length", [20, 30, 40, 60, 80])
+def test_likeness_holds_for_short_texts(length):
+    """The words are made up at random."""
+    rng = random.Random(length)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=length)) for _ in range(100)]
+    prints = [fingerprints.Fingerprint.of(t) for t in texts]
+    near = [one.likeness(fingerprints.Fingerprint.of(fingerprints.half_replaced(a, b)))
+            for one, a, b in zip(prints, texts, texts[1:])]
+    apart = [one.likeness(other) for one, other in zip(prints, prints[1:])]
+    assert sorted(near)[50] > 0.15 and sum(n > a for n, a in zip(near, apart)) >= 90
+
+
 def test_token_files(spark, docs, none, monkeypatch):
     encoder, start, want = Encoder(vocabulary_text()), 0, set()
     for d, t in zip(IDS, TEXTS):
