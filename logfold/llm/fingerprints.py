@@ -2,9 +2,10 @@
 
 A fingerprint has two parts, both sums modulo powers of two. The first adds a wide vector
 for each paragraph, so two texts agree in it when they hold the same paragraphs in any
-order. The second adds 1 or -1 to one of many counters for each run of 8 characters, and
+order. The second adds 1 or -1 to one of many counters for each run of 16 characters, and
 the cosine between the counters of two texts estimates the cosine between their counts of
-runs, whatever the length of the texts. Adding a paragraph adds its vector, and deleting one
+runs, whatever the length of the texts. Short paragraphs also count runs of 4 characters,
+since half of a short text has few runs of 16. Adding a paragraph adds its vector, and deleting one
 subtracts it; the rest of the text isn't needed.
 """
 
@@ -24,26 +25,26 @@ from logfold.llm.storage import read_table
 LETTER = re.compile(r"\w")
 LANES = 8
 COUNTERS = 256
-#: Short enough for texts of 20 characters, long enough that long texts share few by chance.
-RUN = 8
+RUN = 16
+#: Paragraphs of fewer characters than SHORT also count runs of SHORT_RUN.
+SHORT, SHORT_RUN = 48, 4
 BASE = 0x9E3779B97F4A7C15
 
 
-def run_hashes(paragraphs: Iterable[str]) -> np.ndarray:
-    """A hash for each run of 8 characters within a paragraph, spaces and tabs left out.
-
-    A shorter paragraph is one run, or none if it has no letter or digit: lines such as a
-    closing bracket are too common to tell texts apart."""
-    lines = [p.replace(" ", "").replace("\t", "") for p in paragraphs]
-    lines = [line.ljust(RUN, "\0") for line in lines if len(line) >= RUN or LETTER.search(line)]
+def run_hashes(lines: list[str], run: int) -> np.ndarray:
+    """A hash for each run of `run` characters within a line; a shorter line is one run."""
     if not lines:
         return np.zeros(0, np.uint64)
+    lines = [line.ljust(run, "\0") for line in lines]
     hashes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    for step in (1, 2, 4):
+    size = 1
+    while size < run:
+        step = min(size, run - size)
         hashes = hashes[:-step] * np.uint64(pow(BASE, step, 2**64)) + hashes[step:]
+        size += step
     within = np.ones(len(hashes), bool)
     ends = np.cumsum([len(line) for line in lines[:-1]], dtype=np.int64)
-    within[(ends[:, None] - np.arange(1, RUN)).ravel()] = False
+    within[(ends[:, None] - np.arange(1, run)).ravel()] = False
     hashes = hashes[within]
     for shift in (32, 29):
         hashes ^= hashes >> np.uint64(shift)
@@ -51,6 +52,17 @@ def run_hashes(paragraphs: Iterable[str]) -> np.ndarray:
     return hashes
 
 
+def hashes_of(paragraphs: Iterable[str]) -> np.ndarray:
+    """Hashes of all runs, spaces and tabs left out.
+
+    Short paragraphs without a letter or digit have none: lines such as a closing bracket
+    are too common to tell texts apart."""
+    lines = [p.replace(" ", "").replace("\t", "") for p in paragraphs]
+    lines = [line for line in lines if len(line) >= RUN or LETTER.search(line)]
+    short = [line for line in lines if len(line) < SHORT]
+    return np.concatenate([run_hashes(lines, RUN), run_hashes(short, SHORT_RUN)])
+
+
 class Fingerprint:
     """`wide`: 8 sums modulo 2**64. `counters`: 256 sums modulo 2**32."""
 
@@ -69,7 +81,7 @@ class Fingerprint:
         vectors = b"".join(hashlib.blake2b(p.encode("utf-8", "surrogatepass")).digest() for p in paragraphs)
         wide = np.frombuffer(vectors, "<u8").reshape(-1, LANES).sum(axis=0, dtype=np.uint64)
         # The highest bit is the sign, the next ones name the counter.
-        cells = np.bincount((run_hashes(paragraphs) >> np.uint64(55)).astype(np.int64), minlength=2 * COUNTERS)
+        cells = np.bincount((hashes_of(paragraphs) >> np.uint64(55)).astype(np.int64), minlength=2 * COUNTERS)
         return cls(wide, (cells[:COUNTERS] - cells[COUNTERS:]).astype(np.uint32))
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
@@ -83,8 +95,7 @@ class Fingerprint:
 
     def likeness(self, other: Fingerprint) -> float:
         """0 to 1: about the share of the runs that the texts have in common. Texts without
-        any in common get 0.03 on average, as estimates are off by about 0.06, and long texts
-        in one language have some common words."""
+        any in common get 0.03 on average, as estimates are off by about 0.06."""
         if (self.wide == other.wide).all():
             return 1.0
         one, two = (x.counters.view(np.int32).astype(float) for x in (self, other))

@@ -225,7 +225,7 @@ def test_likeness_holds_at_any_length(form):
         assert whole.likeness(fingerprints.Fingerprint.of(other)) < 0.25
 
 
-@pytest.mark.parametrize("length", [20, 30, 40, 60, 80])
+@pytest.mark.parametrize("length", [10, 15, 20, 30, 40, 60, 80])
 def test_likeness_holds_for_short_texts(length):
     """The words are made up at random."""
     rng = random.Random(length)
