@@ -234,3 +234,40 @@ FROM ({_STAGED}) s
 QUALIFY ROW_NUMBER() OVER (PARTITION BY "timestamp", service, level, endpoint, response_time_ms,
                                         status_code, message ORDER BY id) = 1
 """
+
+# Error counts after the spellings of each service were merged; {outer} matches white space
+# at either end of a name.
+UNIFIED_ERROR_COUNTS = """
+WITH fresh AS (
+    SELECT CAST(timestamp AS DATE) AS log_date, regexp_replace(lower(service), '{outer}', '', 'g') AS service,
+           count(*) AS error_count
+    FROM staging_logs WHERE level = 'ERROR' GROUP BY ALL
+), stored AS (
+    SELECT log_date, regexp_replace(lower(service), '{outer}', '', 'g') AS service,
+           CAST(sum(error_count) AS BIGINT) AS error_count
+    FROM rollup_errors GROUP BY ALL
+)
+SELECT log_date, service, error_count FROM fresh
+UNION ALL
+SELECT log_date, service, error_count FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.log_date = s.log_date AND f.service = s.service)
+"""
+
+# Staged rows after all account numbers that end in 7 were erased.
+STAGING_WITHOUT_ACCOUNTS = """
+WITH erased AS (
+    SELECT list(DISTINCT account) AS accounts FROM (
+        SELECT regexp_extract(endpoint, '^/accounts/([0-9]+)', 1) AS account FROM staging_logs
+        UNION ALL SELECT regexp_extract(endpoint, '^/accounts/([0-9]+)', 1) FROM rollup_latency)
+    WHERE account LIKE '%7'
+)
+SELECT id, timestamp, service, level,
+       CASE WHEN list_contains(accounts, regexp_extract(endpoint, '^/accounts/([0-9]+)', 1))
+            THEN regexp_replace(endpoint, '^/accounts/[0-9]+', '/accounts/x') ELSE endpoint END AS endpoint,
+       response_time_ms, status_code,
+       CASE WHEN message = '' THEN '' ELSE array_to_string(list_transform(
+            regexp_extract_all(message, '[0-9]+|[^0-9]+'),
+            lambda p: CASE WHEN list_contains(accounts, p) THEN 'x' ELSE p END), '') END AS message,
+       ingestion_time, CAST(timestamp AS DATE) AS log_date
+FROM staging_logs, erased
+"""

@@ -289,6 +289,19 @@ class Warehouse:
         if touched:
             raise RuntimeError(f"other writers kept changing {name}; merge again")
 
+    def replace_rollup(self, name: str, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all rows of a rollup by what ``rewrite`` makes of them. It is called again
+        when another writer came first."""
+        for _ in range(MERGE_ATTEMPTS):
+            number, versions = latest_commit(self.spark, self._commits(name))
+            rows = rewrite(self._read_parts(name, versions)).withColumn("part", rollup_part(name)).checkpoint()
+            parts = [r[0] for r in rows.select("part").distinct().collect()]
+            version = uuid.uuid4().hex
+            rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path(name)}/version={version}")
+            if add_commit(self.spark, self._commits(name), number + 1, dict.fromkeys(parts, version)):
+                return
+        raise RuntimeError(f"other writers kept changing {name}; try again")
+
     # -- reports ------------------------------------------------------------
 
     def append_table(self, name: str, rows: DataFrame, load_id: str) -> None:
