@@ -31,6 +31,8 @@ ANCHOR = 26
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64, endpoint=False)
 LONGEST = 32
+#: Lists of runs are broadcast up to this size in memory; beyond it, texts are shuffled.
+BROADCAST_BYTES = 128 * 2**20
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -143,11 +145,14 @@ def emit(docs: DataFrame, ranges: bool) -> DataFrame:
     return docs.mapInArrow(read, "key long, doc long, place long")
 
 
-def removed_runs(docs: DataFrame) -> DataFrame:
-    """doc and `runs`, the merged ranges of its runs that an earlier document holds.
+def with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    """Join texts with lists of runs, which grow with the texts."""
+    n_bytes = runs.agg(F.sum(40 + 8 * F.size("runs"))).first()[0] or 0
+    return docs.join(F.broadcast(runs) if n_bytes <= BROADCAST_BYTES else runs, "doc", how)
+
 
-    The lists of runs grow with the texts, so Spark broadcasts them only below its own size
-    limit and shuffles beyond it."""
+def removed_runs(docs: DataFrame) -> DataFrame:
+    """doc and `runs`, the merged ranges of its runs that an earlier document holds."""
     by_anchor, by_key = Window.partitionBy("anchor"), Window.partitionBy("anchor", "key")
     judged = (emit(docs, False).withColumn("anchor", compared_by(F.shiftright("key", 32)))
               .withColumns({"first": F.min("doc").over(by_key), "some": F.min("key").over(by_anchor),
@@ -157,7 +162,7 @@ def removed_runs(docs: DataFrame) -> DataFrame:
               .where("gone OR (some <> other AND from <> to)"))
     ranges = stored(judged.groupBy("doc", "gone")
                     .agg(merge_places(F.collect_list(F.expr(PLACE))).alias("runs")), "ranges")
-    edges = docs.join(ranges.where("NOT gone").select("doc", "runs"), "doc").select("doc", "text", "runs")
+    edges = with_runs(docs, ranges.where("NOT gone").select("doc", "runs"), "inner").select("doc", "text", "runs")
     first = F.min("doc").over(Window.partitionBy("run"))
     late = (emit(edges, True).withColumn("run", compared_by(F.col("key"))).withColumn("first", first)
             .where(F.expr(MARKED) | (F.col("first") < F.col("doc"))).groupBy("doc")
@@ -189,7 +194,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)],
                                              [c.split()[0] for c in RESULT.split(", ")] + ["kept"])
 
-    return keyed.join(removed_runs(keyed), "doc", "left").select("doc", "text", "runs").mapInArrow(
+    return with_runs(keyed, removed_runs(keyed), "left").select("doc", "text", "runs").mapInArrow(
         cut, RESULT + ", kept binary")
 
 

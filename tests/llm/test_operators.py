@@ -86,7 +86,9 @@ def test_near_copies(docs, none, monkeypatch):
     assert near_copies.find_near_copies(none).count() == 0
 
 
-def test_repeated_passages(docs, none):
+@pytest.mark.parametrize("broadcast_bytes", [repeated_passages.BROADCAST_BYTES, 0])
+def test_repeated_passages(docs, none, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(repeated_passages, "BROADCAST_BYTES", broadcast_bytes)
     seen, want = set(), set()
     for d, text in zip(IDS, TEXTS):
         raw = (text or "").encode()
