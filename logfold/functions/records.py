@@ -11,8 +11,7 @@ from pyspark.sql import Column, functions as F
 
 from logfold.functions.timestamps import normalize_timestamp
 from logfold.schemas import (
-    INT32_MAX, INT32_MIN, MAX_ENDPOINT_CHARS, MAX_LEVEL_CHARS, MAX_SERVICE_CHARS,
-    REQUIRED_KEYS,
+    INT32_MAX, INT32_MIN, REQUIRED_KEYS, TextLimits,
 )
 
 # Reasons a kept record breaks the staging constraints, in the order checked.
@@ -75,7 +74,7 @@ def _bad_int(field: Column) -> Column:
     return field.isNotNull() & (field.getField("kind") != "null") & _int32(field).isNull()
 
 
-def constraint_reason(fields: Column) -> Column:
+def constraint_reason(fields: Column, limits: TextLimits = TextLimits()) -> Column:
     """The first staging constraint a record breaks, or null when it breaks none."""
     service, level = _f(fields, "service"), _f(fields, "level")
     endpoint, message = _f(fields, "endpoint"), _f(fields, "message")
@@ -84,9 +83,9 @@ def constraint_reason(fields: Column) -> Column:
         ("null_level", _is_json_null(level)),
         ("bad_type", _is_wrong_type(service, "string") | _is_wrong_type(level, "string")
          | _is_wrong_type(endpoint, "string") | _is_wrong_type(message, "string")),
-        ("long_service", _too_long(service, MAX_SERVICE_CHARS)),
-        ("long_level", _too_long(level, MAX_LEVEL_CHARS)),
-        ("long_endpoint", _too_long(endpoint, MAX_ENDPOINT_CHARS)),
+        ("long_service", _too_long(service, limits.service)),
+        ("long_level", _too_long(level, limits.level)),
+        ("long_endpoint", _too_long(endpoint, limits.endpoint)),
         ("bad_response_time", _bad_int(_f(fields, "response_time_ms"))),
         ("bad_status_code", _bad_int(_f(fields, "status_code"))),
     ]

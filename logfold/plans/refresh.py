@@ -199,6 +199,7 @@ def purge_staging_before(warehouse: Warehouse, cutoff: dt.date) -> list[dt.date]
 
     Each purged day is cleared by a static partition overwrite through a
     catalog table over the staging folder, so Spark removes the day's files.
+    Merged days leave staging first; their files stay, unread.
     """
     if warehouse.adopted_path() is not None:
         raise ValueError("an adopted staging table cannot be purged; import it instead")
@@ -210,6 +211,11 @@ def purge_staging_before(warehouse: Warehouse, cutoff: dt.date) -> list[dt.date]
     )
     if not days:
         return []
+    number, layout = warehouse.staging_layout()
+    merged = {day: place | {"version": None} for day, place in layout["days"].items()
+              if place["version"] and day < cutoff.isoformat()}
+    if merged and not warehouse.commit_layout(number + 1, layout | {"days": layout["days"] | merged}):
+        raise RuntimeError("another job moved days of staging; purge again")
     spark = warehouse.spark
     name = _staging_table_name(warehouse)
     columns = ", ".join(f"`{c}` {t}" for c, t in staging.dtypes)

@@ -271,3 +271,9 @@ SELECT id, timestamp, service, level,
        ingestion_time, CAST(timestamp AS DATE) AS log_date
 FROM staging_logs, erased
 """
+
+# Records that an archive holds after all days before the cutoff have moved into it.
+ARCHIVED_LOGS = """
+SELECT *, CAST(timestamp AS DATE) AS log_date FROM staging_logs
+WHERE CAST(timestamp AS DATE) < DATE '{cutoff}'
+"""

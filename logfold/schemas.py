@@ -6,6 +6,8 @@ infer a schema and writers always produce the declared column order.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import types as T
 
 # Staging rows as loaded; log_date is the derived partition column.
@@ -57,6 +59,16 @@ LOG_STREAM_DDL = (
 MAX_SERVICE_CHARS = 50
 MAX_LEVEL_CHARS = 10
 MAX_ENDPOINT_CHARS = 100
+
+
+class TextLimits(NamedTuple):
+    """The longest texts, in characters, that a record may have."""
+
+    service: int = MAX_SERVICE_CHARS
+    level: int = MAX_LEVEL_CHARS
+    endpoint: int = MAX_ENDPOINT_CHARS
+
+
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 

@@ -16,6 +16,9 @@ storage (HDFS, an object store) so any executor can read and write it.
   follow the last commit, so they see the old or the new table, never a mix, and an
   interrupted refresh changes nothing. Of two merges at once, the second to commit finds its
   number taken and merges again. Files of untouched parts stay as they are.
+* Days of staging can move out of the folders of their loads: into merged files under
+  ``merged_staging``, or into the archive. A commit in ``commits/staging_logs`` names, for
+  each such day, where its rows are now and which loads' folders no longer count for it.
 * ``latency_sums``, ``latency_sketches``, ``error_slots`` and ``error_endpoints`` hold small
   summaries of each load (see :mod:`logfold.plans.summaries`).
 * ``ingest_report``, ``quarantine``, ``stream_rejects`` and the provenance
@@ -32,6 +35,7 @@ storage (HDFS, an object store) so any executor can read and write it.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -69,6 +73,7 @@ ROLLUP_TABLES = ("daily_error_counts", "endpoint_latency", "service_health")
 LOAD_CLAIMS_DDL = "request_id bigint, path string, load_id string"
 FINISHED_LOADS_DDL = "finished_at timestamp_ntz, replaces array<string>, load_id string"
 SUMMARIZED_LOADS_DDL = "summarized string, load_id string"
+RETRIED_REJECTS_DDL = "rejected_by string, request_id bigint, position int, id bigint, load_id string"
 LATENCY_SUMS_DDL = "log_date date, endpoint string, total_ms bigint, requests bigint, load_id string"
 LATENCY_SKETCHES_DDL = "log_date date, endpoint string, requests bigint, sketch binary, load_id string"
 ERROR_SLOTS_DDL = (
@@ -93,6 +98,7 @@ LOAD_TABLES = {
     "load_claims": LOAD_CLAIMS_DDL,
     "finished_loads": FINISHED_LOADS_DDL,
     "summarized_loads": SUMMARIZED_LOADS_DDL,
+    "retried_rejects": RETRIED_REJECTS_DDL,
     "latency_sums": LATENCY_SUMS_DDL,
     "latency_sketches": LATENCY_SKETCHES_DDL,
     "error_slots": ERROR_SLOTS_DDL,
@@ -183,9 +189,38 @@ class Warehouse:
         """Whether no clean-up has replaced the adopted table, which then isn't read any more."""
         return self.table("finished_loads").where(F.array_contains("replaces", ADOPTED_LOAD)).isEmpty()
 
-    def staging_with_load_id(self) -> DataFrame:
+    def staging_layout(self) -> tuple[int, dict]:
+        """The number and content of the last commit that moved days of staging.
+
+        ``days`` has, for each moved day, the ``version`` that holds its merged rows (none if
+        they left staging) and the ``loads`` whose own folders no longer count for that day.
+        ``archives`` lists the complete archives."""
+        number, layout = latest_commit(self.spark, self._commits("staging_logs"))
+        return number, {"days": {}, "archives": []} | layout
+
+    def commit_layout(self, number: int, layout: dict) -> bool:
+        """Put a new layout in force at once; False if another writer came first."""
+        return add_commit(self.spark, self._commits("staging_logs"), number, layout)
+
+    def stored_staging(self, days: dict) -> list[DataFrame]:
+        """Rows in the folders of loads, and in merged days, for a layout's ``days``. Rows of
+        replaced and unfinished loads are among them."""
         own = self._read("staging_logs", STAGING_STORED_DDL)
+        moved = [f"'{day}/{load}'" for day, place in days.items() for load in place["loads"]]
+        if moved:
+            # Only partition columns, so Spark doesn't open the files.
+            own = own.where(F.expr(f"coalesce(concat(log_date, '/', load_id) NOT IN ({', '.join(moved)}), true)"))
+        root = self.path("merged_staging")
+        paths = [f"{root}/version={place['version']}/log_date={day}" for day, place in days.items() if place["version"]]
+        if not paths:
+            return [own]
+        merged = self.spark.read.schema(STAGING_STORED_DDL).option("basePath", root).parquet(*paths)
+        return [own, merged.select(*own.columns)]
+
+    def staging_with_load_id(self) -> DataFrame:
+        days = self.staging_layout()[1]["days"]
         live = F.broadcast(self.live_loads())
+        own = functools.reduce(DataFrame.unionByName, self.stored_staging(days))
         own = own.join(live, "load_id", "left_semi").select(*own.columns)
         path = self.adopted_path()
         if path is None or not self._adopted_is_live():
@@ -193,6 +228,9 @@ class Warehouse:
         base = self.spark.read.schema(STAGING_SOURCE_DDL).parquet(path)
         base = base.withColumn("log_date", F.col("timestamp").cast("date")).withColumn(
             "load_id", F.lit(ADOPTED_LOAD))
+        moved = [dt.date.fromisoformat(day) for day, place in days.items() if ADOPTED_LOAD in place["loads"]]
+        if moved:
+            base = base.where(F.col("log_date").isNull() | ~F.col("log_date").isin(moved))
         return own.unionByName(base.join(live, "load_id", "left_semi"))
 
     def staging(self) -> DataFrame:
