@@ -32,7 +32,7 @@ BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64, endpoint=False)
 LONGEST = 32
 #: Lists of runs are broadcast up to this size in memory; beyond it, texts are shuffled.
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 2**20
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -146,9 +146,11 @@ def emit(docs: DataFrame, ranges: bool) -> DataFrame:
 
 
 def with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    """Join texts with lists of runs, which grow with the texts."""
+    """Join texts with lists of runs, which grow with the texts.
+
+    Shuffled lists are hashed, since sorting would spill the texts."""
     n_bytes = runs.agg(F.sum(40 + 8 * F.size("runs"))).first()[0] or 0
-    return docs.join(F.broadcast(runs) if n_bytes <= BROADCAST_BYTES else runs, "doc", how)
+    return docs.join(runs.hint("broadcast" if n_bytes <= BROADCAST_BYTES else "shuffle_hash"), "doc", how)
 
 
 def removed_runs(docs: DataFrame) -> DataFrame:

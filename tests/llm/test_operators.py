@@ -104,6 +104,13 @@ def test_repeated_passages(docs, none, monkeypatch, broadcast_bytes):
     assert got == want and repeated_passages.remove_repeats(none).count() == 0
 
 
+def test_long_lists_of_runs_are_joined_without_sorting_texts(docs, monkeypatch, capsys):
+    monkeypatch.setattr(repeated_passages, "BROADCAST_BYTES", 0)
+    repeated_passages.remove_repeats(docs).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_common_passages_are_spread():
     keys, docs = np.array([5, 9, 5, 5, 5, 2]), np.array([4, 1, 3, 3, 8, 7])
     assert repeated_passages.repeated_here(keys, docs).tolist() == [True, False, False, False, True, False]
