@@ -2,19 +2,27 @@
 
 A sparse logistic regression over hashed words and word pairs names the licence family of
 each paragraph, or "unknown". It learns from the sentences below, with words left out at
-random or wrapped to a few words a line, against paragraphs of the corpus. The cut between licences and unknown text is
-calibrated on paragraphs that it hasn't learnt from, and a found paragraph must also
+random or wrapped to a few words a line, against all paragraphs of the corpus that don't
+speak of licences. Only words and pairs of the sentences count, so equal sets of them are
+learnt once, with their number as weight. The cut between licences and unknown text is
+calibrated on all paragraphs that it hasn't learnt from, and a found paragraph must also
 contain most words and word pairs of one of the sentences, together with the lines around
 it, since notices are often wrapped. The sentence that fits best gives the family.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from logfold.llm.storage import read_table, stored
 
@@ -101,8 +109,9 @@ OTHER = ["The driver had lost his license two years before.", "A licence is need
          "This work is the best of the year.", "The work was released in version 3 of the album.",
          "Mit dem Zug.", "Er kam mit ihr und mit uns.", "mit"]
 VARIANTS = 40
-#: About so many paragraphs of the corpus stand for unknown text.
-SAMPLE = 4_000
+#: All paragraphs of unknown text together weigh at most as much as so many examples, so that
+#: a large corpus doesn't drown the licences.
+UNKNOWN_WEIGHT = 2_000
 FALSE_ALARMS = 0.001
 LEAST_SIMILARITY = 0.6
 #: Shorter templates must be there whole, not as single words.
@@ -118,10 +127,15 @@ def grams(text: Column) -> Column:
     return F.array_distinct(F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0)))))
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, paragraph (its line, from 0) and text of every line that isn't blank."""
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-            .where(F.trim("text") != ""))
+WORD = re.compile(r"[^\W_]+")
+LICENCE_TALK = re.compile("licen[sc]e|copyright|redistribut|permission")
+
+
+def marks_of(text: str, known: frozenset[str] | None = None) -> list[str]:
+    """The distinct words and word pairs of a text, in order; with `known`, only those in it."""
+    words = WORD.findall(text.lower())
+    found = {*words, *map(" ".join, zip(words, words[1:]))}
+    return sorted(found if known is None else found & known)
 
 
 def paragraphs_in_place(docs: DataFrame) -> DataFrame:
@@ -144,9 +158,42 @@ def templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "licence string, kind string, text string")
 
 
-def examples(lines: DataFrame, n_lines: int) -> DataFrame:
-    """licence, text, and whether the row is held out for calibration."""
-    spark = lines.sparkSession
+def known_marks() -> frozenset[str]:
+    """All words and word pairs of the templates and of the other sentences."""
+    texts = [text for known in (NOTICES, HEADINGS, TAGS) for texts in known.values() for text in texts]
+    return frozenset(mark for text in [*texts, *OTHER, "SPDX-License-Identifier:"] for mark in marks_of(text))
+
+
+KNOWN_MARKS = known_marks()
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def marks(texts: pa.Array) -> pa.Array:
+    return pa.array([marks_of(text.as_py() or "", KNOWN_MARKS) for text in texts], pa.list_(pa.string()))
+
+
+def plain_paragraphs(docs: DataFrame) -> DataFrame:
+    """The sets of known marks of all paragraphs that have no talk of licences around them, and
+    the number `n` of paragraphs with each."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = Counter()
+            for text in batch.column(0):
+                lines = (text.as_py() or "").split("\n")
+                talk = [i for i, line in enumerate(lines) if LICENCE_TALK.search(line.lower())]
+                near = {j for i in talk for j in range(i - NEIGHBOURS, i + NEIGHBOURS + 1)}
+                sets.update(tuple(marks_of(line, KNOWN_MARKS)) for i, line in enumerate(lines)
+                            if i not in near and line.strip(" "))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(sets), pa.list_(pa.string())), pa.array(list(sets.values()), pa.int64())], ["marks", "n"])
+
+    return docs.select("text").mapInArrow(count, "marks array<string>, n long").groupBy("marks").agg(F.sum("n").alias("n"))
+
+
+def examples(docs: DataFrame) -> DataFrame:
+    """licence, marks, how many paragraphs `n` have them, and whether the row is held out for
+    calibration."""
+    spark = docs.sparkSession
     known = templates(spark).drop("kind").unionByName(
         spark.createDataFrame([(UNKNOWN, t) for t in OTHER], "licence string, text string"))
     words = F.split("text", " ")
@@ -157,11 +204,11 @@ def examples(lines: DataFrame, n_lines: int) -> DataFrame:
     known = (known.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))))
              .withColumn("text", F.when(F.col("variant") == 0, F.col("text")).when(
                  F.col("variant") % 2 == 0, F.concat_ws(" ", wrapped)).otherwise(F.concat_ws(" ", thinned)))
-             .select("licence", "text", F.lit(False).alias("held_out")))
-    drawn = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(2**30)) < min(1.0, SAMPLE / max(1, n_lines)) * 2**30
-    plain = lines.where(drawn).where(~F.lower("around").rlike("licen[sc]e|copyright|redistribut|permission"))
-    return known.unionByName(plain.select(F.lit(UNKNOWN).alias("licence"), "text",
-                                          (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("held_out")))
+             .select("licence", marks("text").alias("marks"), F.lit(1).cast("long").alias("n"),
+                     F.lit(False).alias("held_out"), F.lit(False).alias("plain")))
+    return known.unionByName(plain_paragraphs(docs).select(
+        F.lit(UNKNOWN).alias("licence"), "marks", "n", (F.pmod(F.xxhash64("marks"), F.lit(2)) == 0).alias("held_out"),
+        F.lit(True).alias("plain")))
 
 
 class LicenceModel:
@@ -181,17 +228,19 @@ class LicenceModel:
 
 
 def learn(docs: DataFrame) -> LicenceModel:
-    lines, n_lines = paragraphs_in_place(docs), paragraphs(docs).count()
     families = [UNKNOWN, *NOTICES]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("licence")) - 1
-    rows = stored(examples(lines, n_lines).select(
-        grams(F.col("text")).alias("grams"), label.cast("double").alias("label"), "held_out"), "licence-examples")
+    rows = stored(examples(docs).withColumn("label", label.cast("double")), "licence-examples")
+    n_plain = rows.where("plain AND NOT held_out").agg(F.sum("n")).first()[0] or 0
+    share = min(1.0, UNKNOWN_WEIGHT / max(1, n_plain))
+    weight = F.when(F.col("plain"), F.col("n") * share).otherwise(1.0)
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=2**14, binary=True),
-        LogisticRegression(family="multinomial", regParam=5e-4, elasticNetParam=0.5, maxIter=60)])
-    model = LicenceModel(pipeline.fit(rows.where("NOT held_out")), families, 0.5)
+        HashingTF(inputCol="marks", outputCol="features", numFeatures=2**14, binary=True),
+        LogisticRegression(family="multinomial", regParam=5e-4, elasticNetParam=0.5, maxIter=60, weightCol="weight")])
+    model = LicenceModel(pipeline.fit(rows.where("NOT held_out").withColumn("weight", weight)), families, 0.5)
+    # Rounded, so that the exact percentile keeps few distinct values.
     high = model.judge(rows.where("held_out")).agg(
-        F.percentile_approx("probability", 1 - FALSE_ALARMS, 10_000)).first()[0]
+        F.percentile(F.round("probability", 4), 1 - FALSE_ALARMS, F.col("n"))).first()[0]
     model.cut = max(0.5, high or 0)
     return model
 
@@ -220,8 +269,8 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     paragraphs that name licences of several families, deny one, or only mention one.
 
     Texts that are null or blank have no paragraphs; repeated rows are each searched."""
-    found = model.judge(paragraphs_in_place(docs).withColumn("grams", grams(F.col("text")))).where(
-        F.col("probability") > model.cut)
+    found = (model.judge(paragraphs_in_place(docs).withColumn("marks", marks("text")))
+             .where(F.col("probability") > model.cut).withColumn("grams", grams(F.col("text"))))
     known = compared_templates(docs.sparkSession)
     # Long lines have very many grams; only those that a template may ask for are compared.
     asked = F.array_union(F.flatten(F.transform("templates", lambda t: F.concat(t["grams"], t["excludes"]))),

@@ -58,3 +58,10 @@ def test_close_relatives_mentions_and_denials_are_told_apart(spark):
     for r in licences.find_licences(docs, licences.learn(docs)).where("licence <> 'unknown'").collect():
         found.setdefault(r.doc_id, set()).add(r.licence)
     assert found == {i: {family} for i, (family, _) in enumerate(lines) if family}
+
+
+def test_every_paragraph_counts_in_learning(spark):
+    """The texts are made up."""
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat('The sea was calm.\n\nPart ', id) AS text")
+    docs = docs.unionByName(spark.createDataFrame([(-1, "A permission.\nNear it."), (-2, None)], "doc_id long, text string"))
+    assert licences.examples(docs).where("plain").agg({"n": "sum"}).first()[0] == 12_000
