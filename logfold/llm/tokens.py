@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -16,7 +17,11 @@ VOCABULARY = "byte_bpe_50k.json"
 #: The pieces into which byte-level BPE cuts a text; merges never cross them.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: An encoder forgets its words beyond so many, which take about 30 MB.
+#: The same for texts of common Latin letters and marks, where the standard library's faster
+#: expressions agree on what is a letter or a number. They don't on others, such as "½".
+COMMON = re.compile("[\t-\r -\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027]*")
+COMMON_PIECES = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
+#: An encoder remembers so many pieces at most, which take about 30 MB.
 REMEMBERED = 200_000
 
 
@@ -38,68 +43,58 @@ def vocabulary_text(folder: str | None = None) -> str:
         return f.read()
 
 
-class Words(dict):
-    """The ids of words with the space before them, each encoded when it is first looked
-    up. A word with white space at an end has none: beside the next space it makes a wide
-    gap, which belongs to both words."""
+class Pieces(dict):
+    """The ids of pieces of text, each encoded when it is first looked up. Half of the places
+    are for pieces used lately and half for those used before, so frequent ones stay."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes | None:
-        apart = word and not word[0].isspace() and not word[-1].isspace()
-        self[word] = ids = self.encode(f" {word}") if apart else None
+        self.encode, self.before = encode, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED // 2:
+            self.before = dict(self)
+            self.clear()
+        ids = self.before.get(piece)
+        self[piece] = ids = self.encode(piece) if ids is None else ids
         return ids
 
 
 class Encoder:
-    """Encodes texts word by word and remembers the ids of words: merges never cross the
-    space before a word. That gives the ids of `Tokenizer.encode(text,
-    add_special_tokens=False)` in less time. Texts with wide gaps or special tokens, where
-    a word's neighbours matter, are encoded whole."""
+    """Encodes texts piece by piece and remembers the ids of pieces. That gives the ids of
+    `Tokenizer.encode(text, add_special_tokens=False)` in less time. Texts with special
+    tokens, which may cut a piece, are encoded whole."""
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = Words(self._pieces)
+        self.pieces = Pieces(self._piece)
 
     def whole(self, text: str) -> bytes:
         """The text's ids, encoded at once by the library."""
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _pieces(self, word: str) -> bytes:
-        ids = array("I")
-        for piece in (word,) if word[1:].isalpha() and word[0] == " " else PIECES.findall(word):
-            if piece.isascii() and piece.isprintable():
-                letters = piece.replace(" ", SPACE)
-            else:
-                letters = piece.encode("utf-8").decode("latin-1").translate(LETTERS)
-            ids.extend([t.id for t in self.model.tokenize(letters)])
-        return ids.tobytes()
+    def _piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():
+            letters = piece.replace(" ", SPACE)
+        else:
+            letters = piece.encode("utf-8").decode("latin-1").translate(LETTERS)
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as unsigned 32-bit integers in the machine's byte order."""
         text = text or ""
-        first, *words = text.split(" ")
-        if not words:
-            return self.whole(text)
-        last = words.pop()
-        if not first or first[-1].isspace() or last[:1].isspace() or any(t in text for t in self.added):
-            return self.whole(text)
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        ids = list(map(self.words.__getitem__, words))
-        if None in ids:
+        if any(t in text for t in self.added):
             return self.whole(text)
-        return b"".join([self._pieces(first), *ids, self._pieces(f" {last}")])
+        pieces = COMMON_PIECES if COMMON.fullmatch(text) else PIECES
+        return b"".join(map(self.pieces.__getitem__, pieces.findall(text)))
 
 
 @lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> Encoder:
-    """This process's encoder, which later tasks find with the words it remembers."""
+    """This process's encoder, which later tasks find with the pieces it remembers."""
     return Encoder(vocabulary)
 
 

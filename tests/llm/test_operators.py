@@ -6,6 +6,7 @@ import itertools
 import random
 import string
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -288,3 +289,18 @@ def test_encoder_equals_the_library_around_white_space():
     for text in ("", " ", "  ", "a", " a b", "a  b", "a b ", "a b  ", "a\n b", "a \nb", "a b\n", "a b\n c d",
                  "a b \n", "a\tb c", "\na b c", "a <|endoftext|> b", "it's é ü2  z", "don't stop, Ünal #42 now"):
         assert encoder.encode(text) == encoder.whole(text), text
+
+
+def test_encoder_equals_the_library_on_uncommon_letters():
+    encoder = Encoder(vocabulary_text())
+    for text in ("½ cup", "x² y³", "a½b 1½", "Ⅷ_a", "名前 です", "“a”–b… ‘s", "a\x1cb", "a\x85 b", "a　 b", "'S 's's"):
+        assert encoder.encode(text) == encoder.whole(text), text
+
+
+def test_encoder_merges_each_piece_once():
+    encoder, merged = Encoder(vocabulary_text()), []
+    model = encoder.model
+    encoder.model = SimpleNamespace(tokenize=lambda piece: merged.append(piece) or model.tokenize(piece))
+    text = "a word, one word. that word!\nThis word\nis the word; my word's end"
+    assert encoder.encode(text) == encoder.whole(text)
+    assert len(merged) == len(set(merged))
