@@ -12,17 +12,14 @@ it, since notices are often wrapped. The sentence that fits best gives the famil
 
 from __future__ import annotations
 
+import functools
 import re
-from collections import Counter
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from logfold.llm.storage import read_table, stored
 
@@ -128,14 +125,7 @@ def grams(text: Column) -> Column:
 
 
 WORD = re.compile(r"[^\W_]+")
-LICENCE_TALK = re.compile("licen[sc]e|copyright|redistribut|permission")
-
-
-def marks_of(text: str, known: frozenset[str] | None = None) -> list[str]:
-    """The distinct words and word pairs of a text, in order; with `known`, only those in it."""
-    words = WORD.findall(text.lower())
-    found = {*words, *map(" ".join, zip(words, words[1:]))}
-    return sorted(found if known is None else found & known)
+LICENCE_TALK = ["licence", "license", "copyright", "redistribut", "permission"]
 
 
 def paragraphs_in_place(docs: DataFrame) -> DataFrame:
@@ -158,36 +148,48 @@ def templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "licence string, kind string, text string")
 
 
-def known_marks() -> frozenset[str]:
+def known_marks() -> list[str]:
     """All words and word pairs of the templates and of the other sentences."""
     texts = [text for known in (NOTICES, HEADINGS, TAGS) for texts in known.values() for text in texts]
-    return frozenset(mark for text in [*texts, *OTHER, "SPDX-License-Identifier:"] for mark in marks_of(text))
+    found = set()
+    for text in [*texts, *OTHER, "SPDX-License-Identifier:"]:
+        words = WORD.findall(text.lower())
+        found |= {*words, *map(" ".join, zip(words, words[1:]))}
+    return sorted(found)
 
 
 KNOWN_MARKS = known_marks()
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def marks(texts: pa.Array) -> pa.Array:
-    return pa.array([marks_of(text.as_py() or "", KNOWN_MARKS) for text in texts], pa.list_(pa.string()))
+def marks(text: Column) -> Column:
+    """The distinct known words and word pairs of a text, in order."""
+    def known(words: Column) -> Column:
+        # The last word has no neighbour and stands alone once more.
+        pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)),
+                           lambda a, b: F.when(a.isin(KNOWN_MARKS), F.concat_ws(" ", a, b)))
+        return F.filter(F.concat(words, pairs), lambda mark: mark.isin(KNOWN_MARKS))
+
+    # As an argument of `known`, the text is cut once and not for each use of its words.
+    found = F.flatten(F.transform(F.array(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), known))
+    return F.coalesce(F.sort_array(F.array_distinct(found)), F.array().cast("array<string>"))
 
 
 def plain_paragraphs(docs: DataFrame) -> DataFrame:
     """The sets of known marks of all paragraphs that have no talk of licences around them, and
     the number `n` of paragraphs with each."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = Counter()
-            for text in batch.column(0):
-                lines = (text.as_py() or "").split("\n")
-                talk = [i for i, line in enumerate(lines) if LICENCE_TALK.search(line.lower())]
-                near = {j for i in talk for j in range(i - NEIGHBOURS, i + NEIGHBOURS + 1)}
-                sets.update(tuple(marks_of(line, KNOWN_MARKS)) for i, line in enumerate(lines)
-                            if i not in near and line.strip(" "))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(sets), pa.list_(pa.string())), pa.array(list(sets.values()), pa.int64())], ["marks", "n"])
+    def with_talk(line: Column) -> Column:
+        lower = F.lower(line)
+        return F.struct(line.alias("text"), functools.reduce(
+            Column.__or__, [F.contains(lower, F.lit(word)) for word in LICENCE_TALK]).alias("talk"))
+
+    def plain(line: Column, i: Column) -> Column:
+        first = F.greatest(i - NEIGHBOURS, F.lit(0))
+        around = F.slice("lines", first + 1, i - first + 1 + NEIGHBOURS)
+        return F.when(~F.exists(around, lambda near: near["talk"]), line["text"])
 
-    return docs.select("text").mapInArrow(count, "marks array<string>, n long").groupBy("marks").agg(F.sum("n").alias("n"))
+    return (docs.select(F.transform(F.split("text", "\n"), with_talk).alias("lines"))
+            .select(F.explode(F.transform("lines", plain)).alias("text")).where(F.trim("text") != "")
+            .groupBy(marks(F.col("text")).alias("marks")).agg(F.count(F.lit(1)).alias("n")))
 
 
 def examples(docs: DataFrame) -> DataFrame:
@@ -204,7 +206,7 @@ def examples(docs: DataFrame) -> DataFrame:
     known = (known.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))))
              .withColumn("text", F.when(F.col("variant") == 0, F.col("text")).when(
                  F.col("variant") % 2 == 0, F.concat_ws(" ", wrapped)).otherwise(F.concat_ws(" ", thinned)))
-             .select("licence", marks("text").alias("marks"), F.lit(1).cast("long").alias("n"),
+             .select("licence", marks(F.col("text")).alias("marks"), F.lit(1).cast("long").alias("n"),
                      F.lit(False).alias("held_out"), F.lit(False).alias("plain")))
     return known.unionByName(plain_paragraphs(docs).select(
         F.lit(UNKNOWN).alias("licence"), "marks", "n", (F.pmod(F.xxhash64("marks"), F.lit(2)) == 0).alias("held_out"),
@@ -269,7 +271,7 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     paragraphs that name licences of several families, deny one, or only mention one.
 
     Texts that are null or blank have no paragraphs; repeated rows are each searched."""
-    found = (model.judge(paragraphs_in_place(docs).withColumn("marks", marks("text")))
+    found = (model.judge(paragraphs_in_place(docs).withColumn("marks", marks(F.col("text"))))
              .where(F.col("probability") > model.cut).withColumn("grams", grams(F.col("text"))))
     known = compared_templates(docs.sparkSession)
     # Long lines have very many grams; only those that a template may ask for are compared.
