@@ -66,12 +66,23 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("log_time", F.when(keep_time, F.col("_time"))).drop("_time")
 
 
+def typed_messages(validated: DataFrame) -> DataFrame:
+    """Status and typed staging fields of each judged message, keyed by (shard, seq).
+
+    They take about half the room of the parsed fields, and a batch that stores them
+    doesn't convert its messages again for each table that it writes."""
+    return validated.select("shard", "seq", "status", *projected_fields(F.col("fields"), F.col("log_time")))
+
+
 def accepted_rows(validated: DataFrame) -> DataFrame:
     """Typed staging fields of accepted messages, keyed by (shard, seq)."""
-    ok = validated.where(F.col("status") == "accepted")
-    return ok.select(
-        "shard", "seq", *projected_fields(F.col("fields"), F.col("log_time"))
-    ).withColumn("log_date", F.col("timestamp").cast("date"))
+    return staging_rows(typed_messages(validated))
+
+
+def staging_rows(typed: DataFrame) -> DataFrame:
+    """The accepted ones of :func:`typed_messages`, with their ``log_date``."""
+    ok = typed.where(F.col("status") == "accepted").drop("status")
+    return ok.withColumn("log_date", F.col("timestamp").cast("date"))
 
 
 def seen_keys(warehouse: Warehouse, except_load: str) -> DataFrame:
@@ -115,14 +126,14 @@ class StreamBatchWriter:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         batch = batch.dropDuplicates(["shard", "seq"]).checkpoint()
         batch = unseen_messages(wh, batch, load_id).checkpoint()
-        validated = validate_messages(batch).checkpoint()
-        accepted = accepted_rows(validated)
+        judged = typed_messages(validate_messages(batch)).checkpoint()
+        accepted = staging_rows(judged)
         stamped = dense_ids(accepted, wh.max_staging_id()).withColumn(
             "ingestion_time", F.lit(now).cast("timestamp_ntz")
         )
         wh.append_staging(stamped.select(*STAGING_COLUMNS), load_id, finish=False)
         wh.append_table("stream_loaded", stamped.select("shard", "seq", "id"), load_id)
-        rejects = validated.where(F.col("status") != "accepted").join(
+        rejects = judged.where(F.col("status") != "accepted").join(
             batch.select("shard", "seq", "payload"), ["shard", "seq"]
         ).select("shard", "seq", "status", "payload")
         wh.append_table("stream_rejects", rejects, load_id)

@@ -11,7 +11,9 @@ from logfold.plans import flows, refresh
 from logfold.sources.tables import TABLE_DDL
 from logfold.sources.warehouse import Warehouse
 from logfold.streaming.landing import landing_loaded_rows, rejected_deliveries, start_landing_watch
-from logfold.streaming.messages import start_stream_ingest, stream_loaded_rows, validate_messages
+from logfold.streaming.messages import (
+    start_stream_ingest, stream_loaded_rows, typed_messages, validate_messages,
+)
 
 D = dt.datetime
 
@@ -45,6 +47,20 @@ def test_validate_messages_statuses(spark):
                    5: ("constraint", D(2025, 9, 1))}
 
 
+def test_typed_messages_hold_no_parsed_fields(spark):
+    rows = [
+        _msg(0, 0, D(2025, 9, 1), **_rec("2025-09-01T10:00:00Z", endpoint="/a", response_time_ms=30)),
+        _msg(0, 1, D(2025, 9, 1), **_rec("2025-09-01", response_time_ms=2**40)),
+        _msg(0, 2, D(2025, 9, 1), payload="[1, 2]"),
+    ]
+    typed = typed_messages(validate_messages(spark.createDataFrame(rows, TABLE_DDL["log_stream"])))
+    assert {tuple(r) for r in typed.collect()} == {
+        (0, 0, "accepted", D(2025, 9, 1, 10), "cart", "INFO", "/a", 30, None, None),
+        (0, 1, "constraint", D(2025, 9, 1), "cart", "INFO", None, None, None, None),
+        (0, 2, "not_object", None, None, None, None, None, None, None),
+    }
+
+
 def test_stream_counts_each_message_once_across_batches_and_restarts(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     staging = spark.createDataFrame(
